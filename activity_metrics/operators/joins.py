@@ -1,0 +1,30 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast.  A page lookup has a few
+# thousand rows; anything past this joins by shuffle instead.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_in_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side is unexpectedly large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for ``df`` when it is proven small; otherwise leave the
+    choice to Spark (sort-merge join, or an adaptive broadcast at run time).
+
+    ``max_rows=None`` skips the check and never hints.
+    """
+    if max_rows is not None and fits_in_broadcast(df, max_rows):
+        return F.broadcast(df)
+    return df
