@@ -223,6 +223,7 @@ def recency_columns(columns: Sequence[str]) -> list[str]:
 def wide_to_long(wide: DataFrame, user_col: str = "user_id",
                  metric_col: str = "metric", value_col: str = "value") -> DataFrame:
     """Unpivot a wide feature table to (user, metric, value); NULLs are kept."""
-    values = [c for c in wide.columns if c != user_col]
-    return wide.unpivot(ids=[user_col], values=values, variableColumnName=metric_col,
-                        valueColumnName=value_col)
+    pairs = [F.struct(F.lit(c).alias(metric_col), F.col(f"`{c}`").cast("long").alias(value_col))
+             for c in wide.columns if c != user_col]
+    return wide.select(F.col(user_col), F.explode(F.array(*pairs)).alias("_m")).select(
+        user_col, f"_m.{metric_col}", f"_m.{value_col}")

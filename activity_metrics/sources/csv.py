@@ -38,10 +38,11 @@ def scan_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     Types keep case, inner and surrounding white space and accents; an empty
     field reads as NULL.
     """
-    return (spark.read.schema(LOOKUP_SCHEMA)
-            .options(header=True, ignoreLeadingWhiteSpace=False,
-                     ignoreTrailingWhiteSpace=False, mode="PERMISSIVE")
-            .csv(path))
+    raw = (spark.read.schema(LOOKUP_SCHEMA)
+           .options(header=True, ignoreLeadingWhiteSpace=False,
+                    ignoreTrailingWhiteSpace=False, mode="PERMISSIVE")
+           .csv(path))
+    return raw.withColumn("webpage_type", F.nullif(F.col("webpage_type"), F.lit("")))
 
 
 def strict_bigint(text) -> F.Column:
