@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from activity_metrics.operators import metrics as M
 from activity_metrics.operators import views as V
+from activity_metrics.plans import ingest as IJ
+from activity_metrics.plans import sql as S
 from activity_metrics.plans.features import MAIN_REFERENCE, MAIN_TYPES, MAIN_WINDOWS
 from activity_metrics.sinks.csv import export_single_csv, write_csv_parts
 from activity_metrics.sources.csv import scan_events_csv, scan_lookup_csv
@@ -35,3 +37,17 @@ def rf_csv_job(spark: SparkSession, events_path: str, lookup_path: str, output:
     single = export_single_csv(spark.read.schema(table.schema).option("header", True)
                                .csv(output), f"{output.rstrip('/')}.csv")
     return spark.read.schema(table.schema).option("header", True).csv(single)
+
+
+def _csv_job_sql() -> str:
+    typed = """,
+typed_views AS (
+  SELECT j.usr AS user_id, CAST(j.ts AS DATE) AS event_day, nullif(l.webpage_type, '') AS page_type
+  FROM judged j JOIN page_lookup l ON j.page = l.web_pageid WHERE j.ok)
+"""
+    return ("WITH " + IJ.LINE_FIELDS + typed
+            + S.rf_wide_select(MAIN_TYPES, MAIN_REFERENCE, MAIN_WINDOWS))
+
+
+# The job's result stated over the line and lookup tables.
+CSV_JOB_FEATURES_SQL = _csv_job_sql()

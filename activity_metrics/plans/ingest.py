@@ -18,7 +18,7 @@ from activity_metrics.workspace import new_output_dir
 
 # A CSV line split into three fields, quotes optional, after one trailing CR
 # is dropped; used by the reference statements below.
-_LINE_FIELDS = r"""
+LINE_FIELDS = r"""
 lines AS (
   SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS text FROM fact_csv_lines
 ),
@@ -71,7 +71,7 @@ def events_csv_ingest(spark: SparkSession, data_dir: str, output_path: str | Non
     return I.accepted_events(_status(spark, path, I.ACCEPTED))
 
 
-EVENTS_CSV_INGEST_SQL = "WITH " + _LINE_FIELDS + """
+EVENTS_CSV_INGEST_SQL = "WITH " + LINE_FIELDS + """
 SELECT file_name, line_no, usr AS user_id, ts AS event_ts, CAST(ts AS DATE) AS event_day,
        page AS web_pageid
 FROM judged WHERE ok"""
@@ -85,7 +85,7 @@ def events_csv_quarantine(spark: SparkSession, data_dir: str, output_path: str |
     return I.rejected_lines(_status(spark, path, I.REJECTED))
 
 
-EVENTS_CSV_QUARANTINE_SQL = "WITH " + _LINE_FIELDS + """
+EVENTS_CSV_QUARANTINE_SQL = "WITH " + LINE_FIELDS + """
 SELECT file_name, line_no, line FROM judged WHERE line_no > 1 AND NOT ok"""
 
 
@@ -94,7 +94,7 @@ def csv_ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.file_summary(I.classify_lines(T.read_table(spark, data_dir, "fact_csv_lines")))
 
 
-CSV_INGEST_FILE_SUMMARY_SQL = "WITH " + _LINE_FIELDS + """
+CSV_INGEST_FILE_SUMMARY_SQL = "WITH " + LINE_FIELDS + """
 SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE line_no > 1) AS data_lines,
        count(*) FILTER (WHERE ok) AS accepted,
        count(*) FILTER (WHERE line_no > 1 AND NOT ok) AS rejected,
