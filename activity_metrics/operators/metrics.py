@@ -104,17 +104,23 @@ def rf_metrics(typed: DataFrame, page_types: Sequence[str],
     names = metric_columns(page_types, metrics, windows, prefix)
     ref = as_date(reference_date)
     day, ptype = F.col(day_col), F.col(type_col)
-    rows = typed.where((day < F.lit(ref)) & ptype.isin(list(page_types)))
+    # The cutoff sits inside the aggregates rather than in a filter, so the
+    # day (often parsed from text) is computed once per row instead of once
+    # per pushed-down predicate; users without a counted view are dropped
+    # after the aggregate.
+    counted = day < F.lit(ref)
+    rows = typed.where(ptype.isin(list(page_types)))
     exprs = []
     for t in page_types:
-        is_t = ptype == F.lit(t)
+        is_t = (ptype == F.lit(t)) & counted
         if RECENCY in metrics:
             exprs.append(_recency(ref, F.max(F.when(is_t, day))))
         if FREQUENCY in metrics:
             for w in windows:
                 exprs.append(_count(is_t & (day > F.lit(_window_start(ref, w))), weight_col))
     aggs = [e.alias(n) for e, n in zip(exprs, names)]
-    return rows.groupBy(user_col).agg(*aggs)
+    out = rows.groupBy(user_col).agg(*aggs, F.max(counted).alias("_counted"))
+    return out.where(F.col("_counted")).drop("_counted")
 
 
 def long_metric_names(windows: Sequence[int]) -> list[str]:

@@ -35,14 +35,16 @@ def with_event_time(views: DataFrame, text_col: str = "event_date",
 
 def dated_views(views: DataFrame, text_col: str = "event_date",
                 day_col: str = "event_day", keep: Sequence[str] = ("user_id", "web_pageid"),
-                ) -> DataFrame:
-    """Views whose event time text is valid, as ``keep`` columns plus the day.
+                drop_invalid: bool = True) -> DataFrame:
+    """Views as ``keep`` columns plus the parsed day.
 
-    Rows with NULL, malformed or impossible times are dropped; repeats stay.
+    Rows with NULL, malformed or impossible times are dropped (or, with
+    ``drop_invalid=False``, kept with a NULL day for a consumer that ignores
+    them anyway); repeats stay.
     """
     day = parse_event_day(text_col)
     out = views.select(*keep, day.alias(day_col))
-    return out.where(F.col(day_col).isNotNull())
+    return out.where(F.col(day_col).isNotNull()) if drop_invalid else out
 
 
 def filter_before_date(views: DataFrame, reference_date: dt.date | str,
@@ -101,15 +103,23 @@ def counted_views(page_views: DataFrame, lookup: DataFrame,
                   page_types: Sequence[str] | None = None,
                   reference_date: dt.date | str | None = None,
                   extra: Sequence[str] = (),
-                  broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                  broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
+                  drop_invalid: bool = True) -> DataFrame:
     """Raw page views to typed, dated views: the input of every feature.
 
     Keeps views with a valid time text, before the reference date when one is
     given, on pages with a lookup row of a requested type (each such row
     counts the view once).  Returns ``user_id, event_day, page_type`` plus
     ``extra`` raw columns.
+
+    ``drop_invalid=False`` skips the validity filter and the cutoff and leaves
+    them to the consumer (``rf_metrics`` applies both inside its aggregate),
+    so the day is parsed once per row.
     """
-    dated = dated_views(page_views, keep=("user_id", "web_pageid", *extra))
+    dated = dated_views(page_views, keep=("user_id", "web_pageid", *extra),
+                        drop_invalid=drop_invalid)
+    if not drop_invalid:
+        reference_date = None
     return typed_views(dated, lookup, page_types, reference_date, extra=extra,
                        broadcast_rows=broadcast_rows)
 

@@ -153,12 +153,14 @@ def feature_table(spark: SparkSession, data_dir: str,
                   num_partitions: int | None = None) -> DataFrame:
     """The wide recency/frequency table of one request over page_views.
 
-    Plan: scan (cutoff pushed into the Parquet reader) -> broadcast lookup
-    join -> partial aggregate -> one shuffle on user -> final aggregate.
+    Plan: scan -> broadcast lookup join (type filter pushed into the lookup
+    scan) -> partial aggregate -> one shuffle on user -> final aggregate.
+    The day is parsed once per view; the cutoff is part of the aggregate.
     ``num_partitions`` hash-partitions the typed views by user first; the
     aggregate then reuses that partitioning.
     """
-    typed = _typed(spark, data_dir, page_types, reference_date)
+    typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
+                            page_types, reference_date, drop_invalid=False)
     typed = V.repartition_by_user(typed, num_partitions)
     return M.rf_metrics(typed, page_types, reference_date, windows, metrics)
 
