@@ -36,10 +36,30 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
+def _day_first_fields(text: Column) -> tuple[Column, Column, Column]:
+    """(valid shape and clock time, ISO date text, ISO time text) of a
+    day-first value; the ISO parts are meaningful only when valid."""
+    hour, minute = F.substring(text, 12, 2), F.substring(text, 15, 2)
+    valid = text.rlike(DAY_FIRST_SHAPE) & (hour <= F.lit("23")) & (minute <= F.lit("59"))
+    iso_day = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                       F.substring(text, 1, 2))
+    iso_time = F.concat(hour, F.lit(":"), minute, F.lit(":00"))
+    return valid, iso_day, iso_time
+
+
 def parse_event_day(text: Column | str, fmt: str = DAY_FIRST_FORMAT,
                     shape: str | None = DAY_FIRST_SHAPE) -> Column:
-    """Event day of a day-first time text, NULL when the text is not valid."""
+    """Event day of a day-first time text, NULL when the text is not valid.
+
+    For the standard ``dd/MM/yyyy HH:mm`` shape the fields are checked by
+    position and the date is rebuilt in ISO order and cast, which rejects
+    impossible days such as 31/02 and is cheaper than a pattern-driven parse.
+    Other formats go through ``try_to_date``.
+    """
     text = _col(text)
+    if fmt == DAY_FIRST_FORMAT and shape == DAY_FIRST_SHAPE:
+        valid, iso_day, _ = _day_first_fields(text)
+        return F.when(valid, iso_day.try_cast("date"))
     day = F.try_to_date(text, fmt)
     return F.when(text.rlike(shape), day) if shape else day
 
@@ -48,18 +68,19 @@ def parse_event_time(text: Column | str, fmt: str = DAY_FIRST_FORMAT,
                      shape: str | None = DAY_FIRST_SHAPE) -> Column:
     """Event time (``timestamp_ntz``, seconds zero) of a day-first time text.
 
-    NULL when the text is not valid.  The value is built from the parsed day
-    plus the hour and minute fields, so no time zone is involved.
+    NULL when the text is not valid.  The value is a wall-clock time; no time
+    zone is involved.
     """
     text = _col(text)
+    if fmt == DAY_FIRST_FORMAT and shape == DAY_FIRST_SHAPE:
+        valid, iso_day, iso_time = _day_first_fields(text)
+        day = iso_day.try_cast("date")
+        return F.when(valid & day.isNotNull(),
+                      F.concat(iso_day, F.lit(" "), iso_time).try_cast("timestamp_ntz"))
     day = parse_event_day(text, fmt, shape)
-    hours = F.substring(text, 12, 2).try_cast("int")
-    minutes = F.substring(text, 15, 2).try_cast("int")
-    return F.when(
-        day.isNotNull(),
-        F.to_timestamp_ntz(day.cast("string"))
-        + F.make_dt_interval(F.lit(0), hours, minutes, F.lit(0)),
-    )
+    return F.when(day.isNotNull(),
+                  F.to_timestamp_ntz(F.date_format(F.try_to_timestamp(text, F.lit(fmt)),
+                                                   "yyyy-MM-dd HH:mm:ss")))
 
 
 def parse_reference_date(text: Column | str) -> Column:

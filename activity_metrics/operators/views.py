@@ -113,13 +113,17 @@ def counted_views(page_views: DataFrame, lookup: DataFrame,
     ``extra`` raw columns.
 
     ``drop_invalid=False`` skips the validity filter and the cutoff and leaves
-    them to the consumer (``rf_metrics`` applies both inside its aggregate),
-    so the day is parsed once per row.
+    them to the consumer (``rf_metrics`` applies both inside its aggregate):
+    the lookup join runs on the raw rows and only views of requested types
+    have their time text parsed, once each.
     """
-    dated = dated_views(page_views, keep=("user_id", "web_pageid", *extra),
-                        drop_invalid=drop_invalid)
     if not drop_invalid:
-        reference_date = None
+        raw = page_views.select("user_id", "web_pageid", "event_date", *extra)
+        typed = join_page_lookup(raw, filter_page_types(lookup, page_types),
+                                 broadcast_rows=broadcast_rows)
+        return typed.select("user_id", parse_event_day("event_date").alias("event_day"),
+                            "page_type", *extra)
+    dated = dated_views(page_views, keep=("user_id", "web_pageid", *extra))
     return typed_views(dated, lookup, page_types, reference_date, extra=extra,
                        broadcast_rows=broadcast_rows)
 
