@@ -1,8 +1,11 @@
 """Running users' feature requests as a batch.
 
 Requests are validated in Spark; the valid ones form a short list of job
-specifications (one small row each) that the batch runner walks.  Every
-request is its own distributed Spark job: its wide feature table is written
+specifications (one small row each) that the batch runner walks.  The log is
+parsed once per batch into a month-partitioned table of valid views, which
+every request then reads with its cutoff pruning months and pushed into the
+Parquet reader.  Every request is its own distributed Spark job: its wide
+feature table is written
 to the request's output path as CSV parts, and its long form
 ``(request_id, user_id, metric, value)`` to a results table partitioned by
 request.  A completion record is appended only after both writes, so a
@@ -12,18 +15,21 @@ ones are redone, their partitions replaced rather than appended to.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from activity_metrics.functions.dates import as_date
 from activity_metrics.operators import metrics as M
+from activity_metrics.operators import views as V
 from activity_metrics.operators.requests import parse_requests, request_columns
 from activity_metrics.plans.features import feature_table
 from activity_metrics.sinks.csv import write_csv_parts
 from activity_metrics.sources import tables as T
-from activity_metrics.workspace import new_output_dir
+from activity_metrics.workspace import committed, new_output_dir
 
 # A batch is a list of job specifications; refuse a request table that is
 # not a short list, rather than pulling it to the driver.
@@ -73,11 +79,50 @@ def _wide_schema(request: dict) -> StructType:
                       + [StructField(n, LongType()) for n in names])
 
 
-def run_request(spark: SparkSession, data_dir: str, request: dict, root: str) -> None:
+def build_shared_views(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Parse the log once for a whole batch: valid views as ``user_id,
+    web_pageid, event_day``, partitioned by event month.
+
+    Each request then reads only the months before its reference date and
+    only three narrow columns, instead of scanning and parsing the raw log
+    again.  An existing, committed table is reused, so a restarted batch does
+    not parse twice.
+    """
+    if committed(spark, path):
+        return path
+    dated = V.dated_views(T.page_views(spark, data_dir))
+    (dated.withColumn("event_month", F.trunc("event_day", "month"))
+     .hint("rebalance", "event_month")
+     .write.mode("overwrite").partitionBy("event_month").parquet(path))
+    return path
+
+
+def shared_views_before(spark: SparkSession, path: str, reference_date: dt.date) -> DataFrame:
+    """Views before the date from the shared table; month folders after the
+    date's month are pruned and the day filter reaches the Parquet reader."""
+    ref = as_date(reference_date)
+    views = spark.read.parquet(path).where(F.col("event_month") <= F.lit(ref.replace(day=1)))
+    return V.filter_before_date(views, ref).select("user_id", "web_pageid", "event_day")
+
+
+def request_features(spark: SparkSession, data_dir: str, request: dict,
+                     views_path: str | None = None) -> DataFrame:
+    """The wide feature table of one validated request."""
+    types, ref = request["page_types"], request["ref_date"]
+    windows, metrics = request["windows"] or [], request["metrics"]
+    if views_path is None:
+        return feature_table(spark, data_dir, types, ref, windows, metrics,
+                             num_partitions=request["n_partitions"])
+    typed = V.typed_views(shared_views_before(spark, views_path, ref),
+                          T.page_lookup(spark, data_dir), types)
+    typed = V.repartition_by_user(typed, request["n_partitions"])
+    return M.rf_metrics(typed, types, ref, windows, metrics)
+
+
+def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
+                views_path: str | None = None) -> None:
     """Compute one request, write its wide CSV table and its long-form partition."""
-    wide = feature_table(spark, data_dir, request["page_types"], request["ref_date"],
-                         request["windows"] or [], request["metrics"],
-                         num_partitions=request["n_partitions"])
+    wide = request_features(spark, data_dir, request, views_path)
     out = request_output_path(root, request)
     write_csv_parts(wide, out)
     written = spark.read.schema(_wide_schema(request)).option("header", True).csv(out)
@@ -110,13 +155,15 @@ def run_requests(spark: SparkSession, data_dir: str, root: str,
     ``max_requests`` bounds how many are run now; calling again resumes.
     """
     done = _completed(spark, root)
+    pending = [r for r in valid_requests(spark, data_dir) if r["request_id"] not in done]
+    if max_requests is not None:
+        pending = pending[:max_requests]
+    if not pending:
+        return []
+    views_path = build_shared_views(spark, data_dir, f"{root}/_views")
     ran = []
-    for request in valid_requests(spark, data_dir):
-        if request["request_id"] in done:
-            continue
-        if max_requests is not None and len(ran) >= max_requests:
-            break
-        run_request(spark, data_dir, request, root)
+    for request in pending:
+        run_request(spark, data_dir, request, root, views_path)
         _mark_done(spark, root, request["request_id"])
         ran.append(request["request_id"])
     return ran

@@ -99,7 +99,8 @@ def test_batch_restart_after_partial_request(spark, sf_small, scratch):
     RJ.run_requests(spark, sf_small, root, max_requests=2)
     pending = [r for r in RJ.valid_requests(spark, sf_small)
                if r["request_id"] not in RJ._completed(spark, root)]
-    RJ.run_request(spark, sf_small, pending[0], root)
+    RJ.run_request(spark, sf_small, pending[0], root,
+                   RJ.build_shared_views(spark, sf_small, f"{root}/_views"))
     RJ.run_requests(spark, sf_small, root)
     resumed = normalized([tuple(r) for r in RJ.read_results(spark, root).collect()])
     fresh = normalized([tuple(r) for r in RJ.rf_all_requests(
