@@ -19,7 +19,7 @@ from activity_metrics.operators import quality as Q
 from activity_metrics.operators import scores as SC
 from activity_metrics.operators import views as V
 from activity_metrics.plans import sql as S
-from activity_metrics.plans.features import MAIN_REFERENCE
+from activity_metrics.plans.features import MAIN_REFERENCE, MAIN_TYPES, MAIN_WINDOWS, feature_table
 from activity_metrics.sources import tables as T
 
 
@@ -391,3 +391,46 @@ TOP_FREQUENT_USERS_SQL = "WITH " + NEWS_READERS + """
 SELECT CAST(row_number() OVER (ORDER BY fre_365 DESC, dur, user_id) AS INTEGER) AS rank,
        user_id, fre_365, dur
 FROM readers WHERE user_id IS NOT NULL ORDER BY fre_365 DESC, dur, user_id LIMIT 100"""
+
+
+# --- feature monitoring -------------------------------------------------------
+
+def feature_profile(wide: DataFrame, user_col: str = "user_id") -> DataFrame:
+    """Per metric column of a wide feature table: users with a value, users
+    without one, zeros, mean, min and max.
+
+    One global aggregate computes every statistic of every column at once
+    (map-side partial aggregates, a single-row result), which is then
+    unpivoted to one row per metric; the user rows are never multiplied.
+    """
+    columns = [c for c in wide.columns if c != user_col]
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(f"`{c}`")
+        aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.isNull()).alias(f"m{i}"),
+                 F.count_if(v == 0).alias(f"z{i}"), F.avg(v).alias(f"a{i}"),
+                 F.min(v).cast("long").alias(f"lo{i}"), F.max(v).cast("long").alias(f"hi{i}")]
+    one = wide.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(f"n{i}").alias("users"),
+                              F.col(f"m{i}").alias("missing"), F.col(f"z{i}").alias("zeros"),
+                              F.col(f"a{i}").cast("double").alias("mean"),
+                              F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+                     for i, c in enumerate(columns)])
+    return one.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def rf_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the main feature table: coverage and spread of every column."""
+    return feature_profile(feature_table(spark, data_dir))
+
+
+def _profile_sql() -> str:
+    names = M.metric_columns(MAIN_TYPES, M.METRIC_KINDS, MAIN_WINDOWS)
+    parts = [f"""SELECT '{n}' AS metric, count("{n}") AS users,
+  count(*) FILTER (WHERE "{n}" IS NULL) AS missing, count(*) FILTER (WHERE "{n}" = 0) AS zeros,
+  avg("{n}") AS mean, min("{n}") AS min, max("{n}") AS max FROM wide""" for n in names]
+    wide = S.rf_wide_select(MAIN_TYPES, MAIN_REFERENCE, MAIN_WINDOWS)
+    return "WITH " + S.TYPED_VIEWS + f",\nwide AS ({wide})\n" + "\nUNION ALL\n".join(parts)
+
+
+FEATURE_PROFILE_SQL = _profile_sql()

@@ -30,6 +30,7 @@ CASES = [
     (RP.rf_score_quintiles, RP.SCORE_QUINTILES_SQL),
     (RP.rf_segment_matrix, RP.SEGMENT_MATRIX_SQL),
     (RP.rf_top_frequent_users, RP.TOP_FREQUENT_USERS_SQL),
+    (RP.rf_feature_profile, RP.FEATURE_PROFILE_SQL),
 ]
 
 
