@@ -345,23 +345,34 @@ WITH typed_views AS (
 
 def retail_purchases(spark: SparkSession, data_dir: str, page_types: Sequence[str],
                      reference_date: dt.date) -> DataFrame:
-    """Line items as typed 'views': customer, order day and part type.
-
-    Lines are first narrowed to parts of the requested types (broadcast when
-    the filtered part list is proven small) and orders to days before the
-    reference date, so the line-to-order shuffle join moves only rows that
-    can count.  The join key is unique on the order side, so it has no skew.
+    """Line items as weighted typed 'views': customer, order day, part type
+    and the number of the order's lines of that type.
+
+    Lines are typed by a lookup join with the part table narrowed to the
+    requested types (broadcast when proven small), then counted per order and
+    type in a map-side combined aggregate keyed by the order.  That aggregate
+    is already partitioned by order key, so the join with the orders (cut off
+    before the reference date) shuffles only the orders side, and moves one
+    row per order instead of one per line.  The order key is unique on the
+    orders side, so the join has no skewed key.
     """
     ref = as_date(reference_date)
     parts = V.filter_page_types(T.part_type_lookup(spark, data_dir), page_types)
     lines = T.read_table(spark, data_dir, "lineitem").select(
         F.col("l_orderkey"), F.col("l_partkey").alias("web_pageid"))
     typed_lines = V.join_page_lookup(lines, parts)
+    per_order = typed_lines.groupBy("l_orderkey").agg(
+        *[F.count_if(F.col("page_type") == F.lit(t)).alias(f"_n{i}")
+          for i, t in enumerate(page_types)])
     orders = T.read_table(spark, data_dir, "orders").select(
         F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("user_id"),
         F.to_date("o_orderdate").alias("event_day"))
     orders = V.filter_before_date(orders, ref)
-    return typed_lines.join(orders, "l_orderkey").select("user_id", "event_day", "page_type")
+    joined = per_order.join(orders, "l_orderkey")
+    per_type = F.array(*[F.struct(F.lit(t).alias("page_type"), F.col(f"_n{i}").alias("n"))
+                         for i, t in enumerate(page_types)])
+    return (joined.select("user_id", "event_day", F.explode(per_type).alias("t"))
+            .select("user_id", "event_day", "t.page_type", "t.n").where(F.col("n") > 0))
 
 
 def rf_shared_retail(spark: SparkSession, data_dir: str,
@@ -370,7 +381,7 @@ def rf_shared_retail(spark: SparkSession, data_dir: str,
                      windows: Sequence[int] = RETAIL_WINDOWS) -> DataFrame:
     """Features of customers' purchases of promo and economy parts."""
     typed = retail_purchases(spark, data_dir, page_types, reference_date)
-    return M.rf_metrics(typed, page_types, reference_date, windows)
+    return M.rf_metrics(typed, page_types, reference_date, windows, weight_col="n")
 
 
 SHARED_RETAIL_SQL = f"""
