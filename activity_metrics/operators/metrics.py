@@ -140,13 +140,18 @@ def rf_long(typed: DataFrame, reference_date: dt.date | str, windows: Sequence[i
     """
     ref = as_date(reference_date)
     day, ptype = F.col(day_col), F.col(type_col)
-    cond = (day < F.lit(ref)) & ptype.isNotNull()
+    cond = ptype.isNotNull()
     if page_types is not None:
         cond = cond & ptype.isin(list(page_types))
-    aggs = [_recency(ref, F.max(day)).alias(RECENCY)]
-    aggs += [_count(day > F.lit(_window_start(ref, w)), weight_col).alias(f"{FREQUENCY}_{w}")
-             for w in windows]
-    out = typed.where(cond).groupBy(user_col, type_col).agg(*aggs)
+    # As in rf_metrics, the cutoff lives in the aggregates so a parsed day is
+    # computed once per row; groups without a counted view are dropped after.
+    counted = day < F.lit(ref)
+    aggs = [_recency(ref, F.max(F.when(counted, day))).alias(RECENCY)]
+    aggs += [_count(counted & (day > F.lit(_window_start(ref, w))), weight_col)
+             .alias(f"{FREQUENCY}_{w}") for w in windows]
+    out = (typed.where(cond).groupBy(user_col, type_col)
+           .agg(*aggs, F.max(counted).alias("_counted"))
+           .where(F.col("_counted")).drop("_counted"))
     return out.withColumnRenamed(type_col, "page_type") if type_col != "page_type" else out
 
 

@@ -193,7 +193,8 @@ def rf_long_by_type(spark: SparkSession, data_dir: str,
                     reference_date: dt.date = MAIN_REFERENCE,
                     windows: Sequence[int] = MAIN_WINDOWS) -> DataFrame:
     """Recency and frequency per (user, page type), for every stored type."""
-    typed = _typed(spark, data_dir, None, reference_date)
+    typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
+                            None, reference_date, drop_invalid=False)
     return M.rf_long(typed, reference_date, windows)
 
 

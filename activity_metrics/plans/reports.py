@@ -211,7 +211,7 @@ def type_recency_summary(spark: SparkSession, data_dir: str,
                          reference_date: dt.date = MAIN_REFERENCE) -> DataFrame:
     """Per type: qualifying users, users active in the last month, recency spread."""
     typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
-                            reference_date=reference_date)
+                            reference_date=reference_date, drop_invalid=False)
     long = M.rf_long(typed, reference_date, (30,))
     return long.groupBy("page_type").agg(
         F.count(F.lit(1)).alias("users"),
@@ -338,7 +338,7 @@ def news_readers(spark: SparkSession, data_dir: str,
                  ) -> DataFrame:
     """Per reader of one type: recency (dur) and views in the last year (fre_365)."""
     typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
-                            [page_type], reference_date)
+                            [page_type], reference_date, drop_invalid=False)
     return M.rf_long(typed, reference_date, (365,), [page_type]).select(
         "user_id", "dur", "fre_365")
 
