@@ -29,7 +29,7 @@ from activity_metrics.operators.requests import parse_requests, request_columns
 from activity_metrics.plans.features import feature_table
 from activity_metrics.sinks.csv import write_csv_parts
 from activity_metrics.sources import tables as T
-from activity_metrics.workspace import committed, new_output_dir
+from activity_metrics.workspace import committed, new_output_dir, path_exists
 
 # A batch is a list of job specifications; refuse a request table that is
 # not a short list, rather than pulling it to the driver.
@@ -133,12 +133,12 @@ def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
 
 
 def _completed(spark: SparkSession, root: str) -> set[int]:
+    """Ids recorded as complete under ``root`` (a short list, one per request)."""
     path = f"{root}/_done"
-    try:
-        done = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return set()
-    return {r.request_id for r in done.select("request_id").distinct().collect()}
+    done = spark.read.parquet(path).select("request_id").distinct()
+    return {r.request_id for r in done.limit(MAX_REQUESTS + 1).collect()}
 
 
 def _mark_done(spark: SparkSession, root: str, request_id: int) -> None:
