@@ -168,6 +168,34 @@ def feature_table(spark: SparkSession, data_dir: str,
 MAIN_FEATURES_SQL = S.rf_wide_sql(MAIN_TYPES, MAIN_REFERENCE, MAIN_WINDOWS)
 
 
+def project_typed_events(spark: SparkSession, data_dir: str,
+                         page_types: Sequence[str] = MAIN_TYPES,
+                         reference_date: dt.date = MAIN_REFERENCE) -> DataFrame:
+    """The typed events the feature aggregate consumes: valid views before the
+    reference date on pages of the requested types, as user_id, event_day,
+    page_type (the page key is dropped after the join)."""
+    return _typed(spark, data_dir, page_types, reference_date)
+
+
+TYPED_EVENTS_SQL = "WITH " + S.TYPED_VIEWS + f"""
+SELECT user_id, event_day, page_type FROM typed_views
+WHERE event_day < {S.date_literal(MAIN_REFERENCE)} AND page_type IN ('news', 'movies')"""
+
+
+def agg_user_page_type(spark: SparkSession, data_dir: str,
+                       page_types: Sequence[str] = MAIN_TYPES,
+                       reference_date: dt.date = MAIN_REFERENCE,
+                       windows: Sequence[int] = MAIN_WINDOWS) -> DataFrame:
+    """Recency and frequency at (user, page type) grain for the requested types."""
+    typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
+                            page_types, reference_date, drop_invalid=False)
+    return M.rf_long(typed, reference_date, windows, page_types)
+
+
+USER_PAGE_TYPE_SQL = "WITH " + S.TYPED_VIEWS + "\n" + S.rf_long_select(
+    MAIN_REFERENCE, MAIN_WINDOWS, where="page_type IN ('news', 'movies')")
+
+
 def agg_recency(spark: SparkSession, data_dir: str,
                 page_types: Sequence[str] = MAIN_TYPES,
                 reference_date: dt.date = dt.date(2019, 1, 1)) -> DataFrame:

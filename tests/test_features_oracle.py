@@ -30,6 +30,8 @@ CASES = [
     (FJ.rf_table_job, FJ.MAIN_FEATURES_SQL),
     (FJ.csv_parts_export, FJ.MAIN_FEATURES_SQL),
     (FJ.csv_single_file_export, FJ.MAIN_FEATURES_SQL),
+    (FJ.project_typed_events, FJ.TYPED_EVENTS_SQL),
+    (FJ.agg_user_page_type, FJ.USER_PAGE_TYPE_SQL),
 ]
 
 
