@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from activity_metrics.operators import history as H
 from activity_metrics.operators import views as V
 from activity_metrics.plans import features as FJ
 from activity_metrics.plans import history as HJ
@@ -50,14 +51,15 @@ def test_day_partitions_prune_days_on_or_after_the_date(spark, sf_small, scratch
 
 def test_daily_snapshot_rerun_replaces_only_its_day(spark, sf_small, scratch):
     root = f"{scratch}/daily"
-    IJ.build_day_partitions(spark, T.page_views(spark, sf_small), f"{root}/views")
-    typed = V.typed_views(IJ.read_day_partitions(spark, f"{root}/views"),
-                          T.page_lookup(spark, sf_small), ["news"])
+    typed = V.counted_views(T.page_views(spark, sf_small), T.page_lookup(spark, sf_small),
+                            ["news"])
     first, last = dt.date(2024, 6, 1), dt.date(2024, 6, 5)
-    path = HJ.rf_daily_snapshots(spark, typed, root, first, last, "news", (7, 30))
+    counts = HJ.write_daily_counts(
+        H.daily_user_counts(typed, "news", first - dt.timedelta(days=30), last), f"{root}/c")
+    path = HJ.rf_daily_snapshots(spark, typed, counts, root, first, last, "news", (7, 30))
     before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/ref_date=*/*.parquet")}
     snapshot = normalized([tuple(r) for r in spark.read.parquet(path).collect()])
-    HJ.rf_daily_snapshots(spark, typed, root, first, last, "news", (7, 30),
+    HJ.rf_daily_snapshots(spark, typed, counts, root, first, last, "news", (7, 30),
                           days=[dt.date(2024, 6, 3)])
     after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/ref_date=*/*.parquet")}
     untouched = [f for f in before if "2024-06-03" not in f]
