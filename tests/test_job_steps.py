@@ -86,3 +86,14 @@ def test_backfill_rerun_replaces_its_dates(spark, sf_small, scratch):
     again = HJ.rf_monthly_backfill(spark, sf_small, path, first=dt.date(2020, 1, 1),
                                    last=dt.date(2020, 3, 1))
     assert normalized([tuple(r) for r in again.collect()]) == rows
+
+
+def test_batch_reads_only_months_before_each_request(spark, sf_small, scratch):
+    from activity_metrics.plans import requests as RJ
+    path = RJ.build_shared_views(spark, sf_small, f"{scratch}/views")
+    views = RJ.shared_views_before(spark, path, dt.date(2019, 10, 12))
+    plan = views._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "PartitionFilters: [isnotnull(event_month" in scan and "2019-10-01" in scan
+    assert "LessThan(event_day,2019-10-12)" in scan
+    assert "event_date" not in scan
