@@ -434,3 +434,37 @@ def _profile_sql() -> str:
 
 
 FEATURE_PROFILE_SQL = _profile_sql()
+
+
+# Recency bands in days, as (label, lowest age, highest age); the last is open.
+RECENCY_BANDS = (("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91-365", 91, 365),
+                 ("366+", 366, None))
+
+
+def recency_band(dur: F.Column) -> F.Column:
+    expr = None
+    for label, lo, hi in RECENCY_BANDS:
+        cond = (dur >= lo) if hi is None else (dur >= lo) & (dur <= hi)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def rf_recency_bands(spark: SparkSession, data_dir: str,
+                     page_types: Sequence[str] = MAIN_TYPES,
+                     reference_date: dt.date = MAIN_REFERENCE) -> DataFrame:
+    """Users per page type and recency band as of the reference date, with
+    their views in the last year: how fresh each type's audience is."""
+    typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
+                            page_types, reference_date, drop_invalid=False)
+    long = M.rf_long(typed, reference_date, (365,), page_types)
+    return long.groupBy("page_type", recency_band(F.col("dur")).alias("band")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("fre_365").cast("long").alias("views_365"))
+
+
+RECENCY_BANDS_SQL = "WITH " + S.TYPED_VIEWS + f""",
+long AS ({S.rf_long_select(MAIN_REFERENCE, (365,), where="page_type IN ('news', 'movies')")})
+SELECT page_type,
+  CASE WHEN dur <= 7 THEN '1-7' WHEN dur <= 30 THEN '8-30' WHEN dur <= 90 THEN '31-90'
+       WHEN dur <= 365 THEN '91-365' ELSE '366+' END AS band,
+  count(*) AS users, CAST(sum(fre_365) AS BIGINT) AS views_365
+FROM long GROUP BY 1, 2"""

@@ -31,6 +31,7 @@ CASES = [
     (RP.rf_segment_matrix, RP.SEGMENT_MATRIX_SQL),
     (RP.rf_top_frequent_users, RP.TOP_FREQUENT_USERS_SQL),
     (RP.rf_feature_profile, RP.FEATURE_PROFILE_SQL),
+    (RP.rf_recency_bands, RP.RECENCY_BANDS_SQL),
 ]
 
 
