@@ -19,6 +19,12 @@ from activity_metrics.sources import tables as T
 from tests.oracle import normalized
 
 
+def formatted_plan(spark, df) -> str:
+    """The formatted physical plan, with every scan's filters printed in full."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 def test_repartition_keeps_rows_and_users_together(spark, odd_dir):
     df = FJ.repartition_by_user(spark, odd_dir)
     assert df.rdd.getNumPartitions() == 16
@@ -42,11 +48,14 @@ def test_day_partitions_prune_days_on_or_after_the_date(spark, sf_small, scratch
     path = IJ.build_day_partitions(spark, T.page_views(spark, sf_small), f"{scratch}/days")
     table = HJ.features_from_day_partitions(spark, path, T.page_lookup(spark, sf_small),
                                             FJ.MAIN_TYPES, FJ.MAIN_REFERENCE, FJ.MAIN_WINDOWS)
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.splitlines() if "PartitionFilters" in line and "status" in line]
-    assert scan and "event_day" in scan[0] and "2019-10-12" in scan[0]
+    plan = formatted_plan(spark, table)
+    pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters")
+              and "event_day" in line and "2019-10-12" in line]
+    assert pruned, plan
     want = normalized([tuple(r) for r in FJ.feature_table(spark, sf_small).collect()])
-    assert normalized([tuple(r) for r in table.collect()]) == want
+    got = normalized([tuple(r) for r in table.collect()])
+    assert len(got) == len(want)
+    assert got == want
 
 
 def test_daily_snapshot_rerun_replaces_only_its_day(spark, sf_small, scratch):
@@ -92,8 +101,10 @@ def test_batch_reads_only_months_before_each_request(spark, sf_small, scratch):
     from activity_metrics.plans import requests as RJ
     path = RJ.build_shared_views(spark, sf_small, f"{scratch}/views")
     views = RJ.shared_views_before(spark, path, dt.date(2019, 10, 12))
-    plan = views._jdf.queryExecution().executedPlan().toString()
-    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
-    assert "PartitionFilters: [isnotnull(event_month" in scan and "2019-10-01" in scan
-    assert "LessThan(event_day,2019-10-12)" in scan
-    assert "event_date" not in scan
+    lines = formatted_plan(spark, views).splitlines()
+    partition = next(line for line in lines if line.startswith("PartitionFilters"))
+    pushed = next(line for line in lines if line.startswith("PushedFilters"))
+    schema = next(line for line in lines if line.startswith("ReadSchema"))
+    assert "event_month" in partition and "2019-10-01" in partition
+    assert "LessThan(event_day,2019-10-12)" in pushed
+    assert "event_date" not in schema

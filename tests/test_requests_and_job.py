@@ -183,8 +183,10 @@ def test_feature_plan_shape(spark, sf_small):
     assert "BroadcastHashJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
-    lookup_scan = [line for line in plan.splitlines() if "page_lookup" in line]
-    assert any("PushedFilters: [In(webpage_type" in line for line in lookup_scan)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    formatted = FJ.feature_table(spark, sf_small)._jdf.queryExecution().explainString(mode)
+    assert any(line.startswith("PushedFilters: [In(webpage_type")
+               for line in formatted.splitlines())
 
 
 def test_feature_laws_and_partition_invariance(spark, sf_medium):
