@@ -43,7 +43,7 @@ def _csv_job_sql() -> str:
     typed = """,
 typed_views AS (
   SELECT j.usr AS user_id, CAST(j.ts AS DATE) AS event_day, nullif(l.webpage_type, '') AS page_type
-  FROM judged j JOIN page_lookup l ON j.page = l.web_pageid WHERE j.ok)
+  FROM classified_lines j JOIN page_lookup l ON j.page = l.web_pageid WHERE j.ok)
 """
     return ("WITH " + IJ.LINE_FIELDS + typed
             + S.rf_wide_select(MAIN_TYPES, MAIN_REFERENCE, MAIN_WINDOWS))

@@ -43,7 +43,7 @@ checked AS (
     CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS usr
   FROM unquoted
 ),
-judged AS (
+classified_lines AS (
   SELECT *, (line_no > 1 AND three AND ts IS NOT NULL AND page IS NOT NULL) AS ok FROM checked
 )"""
 
@@ -74,7 +74,7 @@ def events_csv_ingest(spark: SparkSession, data_dir: str, output_path: str | Non
 EVENTS_CSV_INGEST_SQL = "WITH " + LINE_FIELDS + """
 SELECT file_name, line_no, usr AS user_id, ts AS event_ts, CAST(ts AS DATE) AS event_day,
        page AS web_pageid
-FROM judged WHERE ok"""
+FROM classified_lines WHERE ok"""
 
 
 def events_csv_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None
@@ -86,7 +86,7 @@ def events_csv_quarantine(spark: SparkSession, data_dir: str, output_path: str |
 
 
 EVENTS_CSV_QUARANTINE_SQL = "WITH " + LINE_FIELDS + """
-SELECT file_name, line_no, line FROM judged WHERE line_no > 1 AND NOT ok"""
+SELECT file_name, line_no, line FROM classified_lines WHERE line_no > 1 AND NOT ok"""
 
 
 def csv_ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE line_no > 1) AS data
        count(*) FILTER (WHERE ok) AS accepted,
        count(*) FILTER (WHERE line_no > 1 AND NOT ok) AS rejected,
        coalesce(bool_or(line_no = 1 AND line LIKE '%' || chr(13)), false) AS crlf
-FROM judged GROUP BY file_name"""
+FROM classified_lines GROUP BY file_name"""
 
 
 # --- the page-view log as a day-partitioned typed table ----------------------
