@@ -10,7 +10,9 @@ the final result is the same as that of one uninterrupted run.
 
 Result tables are change logs: every batch appends the rows whose values
 changed, in a ``batch_id`` partition, and readers take the latest row per
-key.  Each batch therefore writes only what changed, never the whole table.
+key.  Each batch therefore writes only what changed, never the whole table;
+``compact_changes`` folds the log into a base table from time to time so
+that reads prune all change folders older than the base.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from activity_metrics.functions.dates import parse_event_day
 from activity_metrics.operators import history as H
 from activity_metrics.operators import metrics as M
 from activity_metrics.operators import views as V
+from activity_metrics.workspace import path_exists
 
 PAGE_VIEW_SCHEMA = StructType([
     StructField("user_id", LongType()),
@@ -53,10 +56,55 @@ def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def _latest_base(spark: SparkSession, path: str) -> tuple[int | None, str | None]:
+    """The newest committed compaction of a change log: (last batch folded, folder)."""
+    root = f"{path}_compacted"
+    if not path_exists(spark, root):
+        return None, None
+    jvm = spark._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hroot)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        return None, None
+    upto = max(done)
+    return upto, f"{root}/upto={upto}"
+
+
+def _log_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Base rows (if compacted) plus the change partitions after the base;
+    older change folders are pruned by ``batch_id``."""
+    upto, base_path = _latest_base(spark, path)
+    changes = spark.read.parquet(path)
+    if upto is None:
+        return changes
+    base = spark.read.parquet(base_path)
+    newer = changes.where(F.col("batch_id") > F.lit(upto))
+    return base.unionByName(newer.select(*base.columns))
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current table of a change log: the latest row per key."""
-    changes = spark.read.parquet(path)
-    return H.latest_by_key(changes, keys, "batch_id").drop("batch_id")
+    return H.latest_by_key(_log_rows(spark, path), keys, "batch_id").drop("batch_id")
+
+
+def compact_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> int | None:
+    """Fold the change log into a base table of the latest row per key.
+
+    The base goes to ``<path>_compacted/upto=<last batch id>``; readers then
+    read the base and only the change folders after it, so reading cost
+    stops growing with the number of micro-batches.  Returns the last batch
+    id folded, or None for an empty log.
+    """
+    rows = _log_rows(spark, path)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    latest = H.latest_by_key(rows.where(F.col("batch_id") <= F.lit(upto)), keys, "batch_id")
+    latest.write.mode("overwrite").parquet(f"{path}_compacted/upto={upto}")
+    return upto
 
 
 def run_until_done(query_df: DataFrame, sink: Callable[[DataFrame, int], None],
