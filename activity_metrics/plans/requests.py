@@ -49,6 +49,20 @@ def rf_request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_columns(parse_requests(T.read_table(spark, data_dir, "rf_requests")))
 
 
+def write_validation_report(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Write every request with its validity and, for rejected ones, the
+    reason, to ``<root>/_validation`` (replacing an earlier report)."""
+    path = f"{root}/_validation"
+    rf_request_validation(spark, data_dir).write.mode("overwrite").parquet(path)
+    return path
+
+
+def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected requests of the last batch run, with their reasons."""
+    return (spark.read.parquet(f"{root}/_validation").where(~F.col("valid"))
+            .select("request_id", "reason"))
+
+
 def valid_requests(spark: SparkSession, data_dir: str) -> list[dict]:
     """The valid requests as plain job specifications, in request_id order."""
     parsed = parse_requests(T.read_table(spark, data_dir, "rf_requests")).where("valid")
@@ -153,7 +167,10 @@ def run_requests(spark: SparkSession, data_dir: str, root: str,
 
     Requests already recorded as complete under ``root`` are skipped.
     ``max_requests`` bounds how many are run now; calling again resumes.
+    The validation report, rejected requests and reasons included, is
+    written first.
     """
+    write_validation_report(spark, data_dir, root)
     done = _completed(spark, root)
     pending = [r for r in valid_requests(spark, data_dir) if r["request_id"] not in done]
     if max_requests is not None:

@@ -88,6 +88,10 @@ def test_all_requests_equal_each_request_alone(spark, sf_small, scratch):
             for name, value in zip(names, row[1:]):
                 expected.append((req["request_id"], row[0], name, value))
     assert got == normalized(expected)
+    rejected = {r.request_id for r in RJ.rejected_requests(spark, f"{scratch}/batch").collect()}
+    all_ids = {r.request_id for r in RJ.rf_request_validation(spark, sf_small).collect()}
+    valid_ids = {r["request_id"] for r in RJ.valid_requests(spark, sf_small)}
+    assert rejected and rejected == all_ids - valid_ids
     # each request's table was written to its own output path with the asked parts
     req = next(r for r in RJ.valid_requests(spark, sf_small) if r["request_id"] == 77)
     parts = glob.glob(os.path.join(RJ.request_output_path(f"{scratch}/batch", req), "part-*"))
