@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from activity_metrics.operators import activity as A
@@ -468,3 +468,27 @@ SELECT page_type,
        WHEN dur <= 365 THEN '91-365' ELSE '366+' END AS band,
   count(*) AS users, CAST(sum(fre_365) AS BIGINT) AS views_365
 FROM long GROUP BY 1, 2"""
+
+
+def rf_weekly_active_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly distinct users per page type (weeks start on Monday) and the
+    change from the type's previous active week, for trend monitoring.
+
+    The window runs over one row per (type, week), so its partitions are
+    bounded by the number of weeks of history.
+    """
+    typed = _typed_all(spark, data_dir)
+    weekly = typed.groupBy(F.date_trunc("week", "event_day").cast("date").alias("week"),
+                           "page_type").agg(F.count_distinct("user_id").alias("users"))
+    previous = F.lag("users").over(Window.partitionBy("page_type").orderBy("week"))
+    return weekly.withColumn("change", (F.col("users") - previous).cast("long"))
+
+
+WEEKLY_ACTIVE_TYPES_SQL = "WITH " + S.TYPED_VIEWS + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', event_day) AS DATE) AS week, page_type,
+         count(DISTINCT user_id) AS users
+  FROM typed_views WHERE page_type IS NOT NULL GROUP BY 1, 2)
+SELECT week, page_type, users,
+       users - lag(users) OVER (PARTITION BY page_type ORDER BY week) AS change
+FROM weekly"""

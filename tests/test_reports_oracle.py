@@ -32,6 +32,7 @@ CASES = [
     (RP.rf_top_frequent_users, RP.TOP_FREQUENT_USERS_SQL),
     (RP.rf_feature_profile, RP.FEATURE_PROFILE_SQL),
     (RP.rf_recency_bands, RP.RECENCY_BANDS_SQL),
+    (RP.rf_weekly_active_types, RP.WEEKLY_ACTIVE_TYPES_SQL),
 ]
 
 
