@@ -31,8 +31,8 @@ def rf_csv_job(spark: SparkSession, events_path: str, lookup_path: str, output:
     events = scan_events_csv(spark, events_path)
     lookup = scan_lookup_csv(spark, lookup_path)
     typed = V.typed_views(events, lookup, page_types, reference_date)
-    typed = V.repartition_by_user(typed, num_partitions)
-    table = M.rf_metrics(typed, page_types, reference_date, windows, metrics)
+    table = V.repartition_by_user(
+        M.rf_metrics(typed, page_types, reference_date, windows, metrics), num_partitions)
     write_csv_parts(table, output)
     single = export_single_csv(spark.read.schema(table.schema).option("header", True)
                                .csv(output), f"{output.rstrip('/')}.csv")

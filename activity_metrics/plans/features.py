@@ -156,13 +156,15 @@ def feature_table(spark: SparkSession, data_dir: str,
     Plan: scan -> broadcast lookup join (type filter pushed into the lookup
     scan) -> partial aggregate -> one shuffle on user -> final aggregate.
     The day is parsed once per view; the cutoff is part of the aggregate.
-    ``num_partitions`` hash-partitions the typed views by user first; the
-    aggregate then reuses that partitioning.
+    ``num_partitions`` hash-partitions the result (one row per user) by user
+    into that many partitions.  Partitioning the views themselves before the
+    aggregate would ship every raw view of a heavy user to one task; the
+    result has a single row per user, so it cannot be skewed.
     """
     typed = V.counted_views(T.page_views(spark, data_dir), T.page_lookup(spark, data_dir),
                             page_types, reference_date, drop_invalid=False)
-    typed = V.repartition_by_user(typed, num_partitions)
-    return M.rf_metrics(typed, page_types, reference_date, windows, metrics)
+    table = M.rf_metrics(typed, page_types, reference_date, windows, metrics)
+    return V.repartition_by_user(table, num_partitions)
 
 
 MAIN_FEATURES_SQL = S.rf_wide_sql(MAIN_TYPES, MAIN_REFERENCE, MAIN_WINDOWS)

@@ -129,8 +129,8 @@ def request_features(spark: SparkSession, data_dir: str, request: dict,
                              num_partitions=request["n_partitions"])
     typed = V.typed_views(shared_views_before(spark, views_path, ref),
                           T.page_lookup(spark, data_dir), types)
-    typed = V.repartition_by_user(typed, request["n_partitions"])
-    return M.rf_metrics(typed, types, ref, windows, metrics)
+    table = M.rf_metrics(typed, types, ref, windows, metrics)
+    return V.repartition_by_user(table, request["n_partitions"])
 
 
 def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
