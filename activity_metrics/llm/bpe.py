@@ -9,7 +9,8 @@ applying the merge rules in order would give, in one pass over the word.
 
 The vocabulary file is the JSON of the ``tokenizers`` library with a BPE model
 with word ends, byte-level symbols, and text that is brought to NFC and lower
-case.
+case.  Which characters are letters follows the ``regex`` package, whose Unicode
+version may know more letters than that library does.
 """
 
 from __future__ import annotations

@@ -38,7 +38,7 @@ def test_odd_text(own, library, text):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.one_of(st.text(max_size=30), st.text(alphabet="aeinorsthlabc '", max_size=40)))
+@given(st.one_of(st.text(st.characters(exclude_categories=("Cs", "Cn")), max_size=30), st.text(alphabet="aeinorsthlabc '", max_size=40)))
 def test_any_text(own, library, text):
     assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
 
