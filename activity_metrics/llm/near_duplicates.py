@@ -220,6 +220,16 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Of several rows with that id the smallest stays.  Rows without id all stay.
+    """
+    first = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.select("row.*").unionByName(docs.filter("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate ``documents``."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,6 +222,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_
             .select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted")))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose whole text isn't called toxic, with all columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        levels = _WordLevels(own)
+        for batch in batches:
+            texts = batch.column(text_col).to_pylist()
+            yield batch.filter(pa.array([own.slope * levels.of_text(t) + own.offset < 0 for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with their label, without the fifth of the ids that is held out."""
     known = labels.select("doc_id", "toxic").filter(F.col("toxic").isNotNull() & (fold("doc_id", 5) != 0))
