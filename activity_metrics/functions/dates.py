@@ -99,6 +99,16 @@ def event_age_days(day: Column | str, reference_date: dt.date | str) -> Column:
     return F.datediff(F.lit(as_date(reference_date)), _col(day))
 
 
+def window_start(reference_date: dt.date, window_days: int) -> Column:
+    """Views strictly after this day have ``age < window_days``.
+
+    Windows longer than the calendar start or end at its first or last day.
+    """
+    day = reference_date.toordinal() - window_days
+    day = dt.date.fromordinal(min(max(day, dt.date.min.toordinal()), dt.date.max.toordinal()))
+    return F.lit(day.isoformat()).cast("date")
+
+
 def in_trailing_window(day: Column | str, window_days: int,
                        reference_date: dt.date | str) -> Column:
     """True when ``1 <= age < window_days``: the view lies in the trailing window.
@@ -108,7 +118,7 @@ def in_trailing_window(day: Column | str, window_days: int,
     """
     ref = as_date(reference_date)
     day = _col(day)
-    inside = (day < F.lit(ref)) & (day > F.lit(ref - dt.timedelta(days=window_days)))
+    inside = (day < F.lit(ref)) & (day > window_start(ref, window_days))
     return F.coalesce(inside, F.lit(False))
 
 

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activity_metrics.functions.dates import as_date
+from activity_metrics.functions.dates import as_date, window_start
 
 RECENCY = "dur"
 FREQUENCY = "fre"
@@ -73,11 +73,6 @@ def metric_columns(page_types: Sequence[str], metrics: Sequence[str],
     return names
 
 
-def _window_start(ref: dt.date, window_days: int) -> dt.date:
-    """Views strictly after this day have ``age < window_days``."""
-    return ref - dt.timedelta(days=window_days)
-
-
 def _count(cond: Column, weight_col: str | None) -> Column:
     if weight_col is None:
         return F.count_if(cond)
@@ -117,7 +112,7 @@ def rf_metrics(typed: DataFrame, page_types: Sequence[str],
             exprs.append(_recency(ref, F.max(F.when(is_t, day))))
         if FREQUENCY in metrics:
             for w in windows:
-                exprs.append(_count(is_t & (day > F.lit(_window_start(ref, w))), weight_col))
+                exprs.append(_count(is_t & (day > window_start(ref, w)), weight_col))
     aggs = [e.alias(n) for e, n in zip(exprs, names)]
     out = rows.groupBy(user_col).agg(*aggs, F.max(counted).alias("_counted"))
     return out.where(F.col("_counted")).drop("_counted")
@@ -147,7 +142,7 @@ def rf_long(typed: DataFrame, reference_date: dt.date | str, windows: Sequence[i
     # computed once per row; groups without a counted view are dropped after.
     counted = day < F.lit(ref)
     aggs = [_recency(ref, F.max(F.when(counted, day))).alias(RECENCY)]
-    aggs += [_count(counted & (day > F.lit(_window_start(ref, w))), weight_col)
+    aggs += [_count(counted & (day > window_start(ref, w)), weight_col)
              .alias(f"{FREQUENCY}_{w}") for w in windows]
     out = (typed.where(cond).groupBy(user_col, type_col)
            .agg(*aggs, F.max(counted).alias("_counted"))
@@ -186,7 +181,7 @@ def partial_metrics(typed: DataFrame, page_types: Sequence[str],
                     day_col: str = "event_day", type_col: str = "page_type",
                     prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per (user, type) rows carrying the wide columns: the row's own type
-    columns hold its metrics and every other type's recency is NULL.
+    columns hold its metrics and every other type's columns are NULL.
 
     This is the first half of the sum-based fold (see ``sum_partial_metrics``);
     ``rf_metrics`` gives the same table in one step.
@@ -202,7 +197,7 @@ def partial_metrics(typed: DataFrame, page_types: Sequence[str],
             exprs.append(F.when(is_t, _recency(ref, F.max(day))))
         if FREQUENCY in metrics:
             for w in windows:
-                exprs.append(F.count_if(is_t & (day > F.lit(_window_start(ref, w)))))
+                exprs.append(F.when(is_t, F.count_if(day > window_start(ref, w))))
     return rows.groupBy(user_col, type_col).agg(*[e.alias(n) for e, n in zip(exprs, names)])
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_metrics.functions.dates import parse_event_day
-from activity_metrics.operators.joins import maybe_broadcast
 
 VIEW_COLUMNS = ["user_id", "event_date", "web_pageid", "source_file", "ingest_ts"]
 
@@ -43,7 +42,7 @@ def redeliveries(views: DataFrame) -> DataFrame:
 def unknown_pages(views: DataFrame, lookup: DataFrame) -> DataFrame:
     """Viewed page ids absent from the lookup, with views and distinct users."""
     pages = views.where(F.col("web_pageid").isNotNull())
-    unknown = pages.join(maybe_broadcast(known_pages(lookup)), "web_pageid", "left_anti")
+    unknown = pages.join(known_pages(lookup), "web_pageid", "left_anti")
     return unknown.groupBy("web_pageid").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("user_id").alias("users"),
@@ -84,7 +83,7 @@ def quality_report(views: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     distinct_rows = views.groupBy(*VIEW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     flagged = distinct_rows.join(
-        maybe_broadcast(known_pages(lookup).withColumn("_known", F.lit(True))),
+        known_pages(lookup).withColumn("_known", F.lit(True)),
         "web_pageid", "left")
     c = F.col("c")
     bad_date = parse_event_day("event_date").isNull()

@@ -18,7 +18,6 @@ from activity_metrics.functions.dates import (
     parse_event_day,
     parse_event_time,
 )
-from activity_metrics.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast
 
 
 def with_event_time(views: DataFrame, text_col: str = "event_date",
@@ -68,16 +67,14 @@ def filter_page_types(lookup: DataFrame, page_types: Sequence[str] | None,
 
 
 def join_page_lookup(views: DataFrame, lookup: DataFrame, key: str = "web_pageid",
-                     type_col: str = "webpage_type", out_type_col: str = "page_type",
-                     broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                     type_col: str = "webpage_type", out_type_col: str = "page_type") -> DataFrame:
     """Give each view its page type; the page key is dropped.
 
     Inner equi-join: views of NULL or unknown pages drop out, and a page listed
-    twice in the lookup yields the view twice.  The lookup is broadcast when it
-    is proven small, so the view log is not shuffled for the join.
+    twice in the lookup yields the view twice.  Spark broadcasts a lookup below its
+    byte threshold, so the view log is not shuffled for the join.
     """
     side = lookup.select(F.col(key), F.col(type_col).alias(out_type_col))
-    side = maybe_broadcast(side, broadcast_rows)
     return views.join(side, on=key, how="inner").drop(key)
 
 
@@ -86,7 +83,7 @@ def typed_views(views: DataFrame, lookup: DataFrame,
                 reference_date: dt.date | str | None = None,
                 day_col: str = "event_day", user_col: str = "user_id",
                 extra: Sequence[str] = (),
-                broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                ) -> DataFrame:
     """Dated views (``user_id``, ``event_day``, ``web_pageid``) joined to the
     requested types, optionally cut off before ``reference_date``.
 
@@ -96,14 +93,13 @@ def typed_views(views: DataFrame, lookup: DataFrame,
         views = filter_before_date(views, reference_date, day_col)
     views = views.select(user_col, day_col, "web_pageid", *extra)
     lookup = filter_page_types(lookup, page_types)
-    return join_page_lookup(views, lookup, broadcast_rows=broadcast_rows)
+    return join_page_lookup(views, lookup)
 
 
 def counted_views(page_views: DataFrame, lookup: DataFrame,
                   page_types: Sequence[str] | None = None,
                   reference_date: dt.date | str | None = None,
                   extra: Sequence[str] = (),
-                  broadcast_rows: int | None = BROADCAST_ROW_LIMIT,
                   drop_invalid: bool = True) -> DataFrame:
     """Raw page views to typed, dated views: the input of every feature.
 
@@ -119,13 +115,11 @@ def counted_views(page_views: DataFrame, lookup: DataFrame,
     """
     if not drop_invalid:
         raw = page_views.select("user_id", "web_pageid", "event_date", *extra)
-        typed = join_page_lookup(raw, filter_page_types(lookup, page_types),
-                                 broadcast_rows=broadcast_rows)
+        typed = join_page_lookup(raw, filter_page_types(lookup, page_types))
         return typed.select("user_id", parse_event_day("event_date").alias("event_day"),
                             "page_type", *extra)
     dated = dated_views(page_views, keep=("user_id", "web_pageid", *extra))
-    return typed_views(dated, lookup, page_types, reference_date, extra=extra,
-                       broadcast_rows=broadcast_rows)
+    return typed_views(dated, lookup, page_types, reference_date, extra=extra)
 
 
 def repartition_by_user(views: DataFrame, num_partitions: int | None,

@@ -18,7 +18,7 @@ from activity_metrics.plans import ingest as IJ
 from activity_metrics.plans import sql as S
 from activity_metrics.plans.features import MAIN_REFERENCE, MAIN_TYPES, MAIN_WINDOWS
 from activity_metrics.sinks.csv import export_single_csv, write_csv_parts
-from activity_metrics.sources.csv import scan_events_csv, scan_lookup_csv
+from activity_metrics.sources.csv import scan_lookup_csv, scan_page_views_csv
 
 
 def rf_csv_job(spark: SparkSession, events_path: str, lookup_path: str, output: str,
@@ -28,9 +28,9 @@ def rf_csv_job(spark: SparkSession, events_path: str, lookup_path: str, output:
                metrics: Sequence[str] = M.METRIC_KINDS,
                num_partitions: int | None = None) -> DataFrame:
     """Run the job; return the merged file read back with its schema."""
-    events = scan_events_csv(spark, events_path)
+    events = scan_page_views_csv(spark, events_path)
     lookup = scan_lookup_csv(spark, lookup_path)
-    typed = V.typed_views(events, lookup, page_types, reference_date)
+    typed = V.counted_views(events, lookup, page_types, drop_invalid=False)
     table = V.repartition_by_user(
         M.rf_metrics(typed, page_types, reference_date, windows, metrics), num_partitions)
     write_csv_parts(table, output)

@@ -17,6 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import re
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +34,6 @@ from activity_metrics.sinks.csv import write_csv_parts
 from activity_metrics.sources import tables as T
 from activity_metrics.workspace import committed, new_output_dir, path_exists
 
-# A batch is a list of job specifications; refuse a request table that is
-# not a short list, rather than pulling it to the driver.
-MAX_REQUESTS = 10_000
-
 LONG_COLUMNS = ["request_id", "user_id", "metric", "value"]
 
 
@@ -63,27 +62,36 @@ def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
             .select("request_id", "reason"))
 
 
-def valid_requests(spark: SparkSession, data_dir: str) -> list[dict]:
-    """The valid requests as plain job specifications, in request_id order."""
+def valid_requests(spark: SparkSession, data_dir: str) -> Iterator[dict]:
+    """The valid requests as plain job specifications, in request_id order.
+
+    They come a partition at a time, so a batch may have any number of them.
+    """
+    parsed = parse_requests(T.read_table(spark, data_dir, "rf_requests")).where("valid")
+    return (r.asDict() for r in parsed.orderBy("request_id").toLocalIterator())
+
+
+def pending_requests(spark: SparkSession, data_dir: str, root: str) -> Iterator[dict]:
+    """The valid requests that have no completion record under ``root`` yet."""
     parsed = parse_requests(T.read_table(spark, data_dir, "rf_requests")).where("valid")
-    rows = parsed.orderBy("request_id").limit(MAX_REQUESTS + 1).collect()
-    if len(rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests in one batch")
-    return [r.asDict() for r in rows]
+    if path_exists(spark, f"{root}/_done"):
+        done = spark.read.parquet(f"{root}/_done").select("request_id")
+        parsed = parsed.join(done, "request_id", "left_anti")
+    return (r.asDict() for r in parsed.orderBy("request_id").toLocalIterator())
 
 
 def request_output_path(root: str, request: dict) -> str:
-    """Where a request's wide table goes: its output path under ``root``.
+    """Where a request's wide table goes: its output path under ``<root>/outputs``.
 
-    A missing path, or one that would leave ``root``, becomes
-    ``request-<id>``.
+    An absolute path or URI is taken as a path below that folder, so no request
+    can write elsewhere or over the batch's own tables.  A missing path, or one
+    that would leave the folder, becomes ``request-<id>``.
     """
-    out = request.get("output")
-    if out:
-        norm = posixpath.normpath(out.strip())
-        if norm and not norm.startswith(("/", "..")) and norm != ".":
-            return f"{root}/{norm}"
-    return f"{root}/request-{request['request_id']}"
+    out = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", (request.get("output") or "").strip())
+    norm = posixpath.normpath(out.lstrip("/"))
+    if norm == "." or norm.split("/")[0] == "..":
+        norm = f"request-{request['request_id']}"
+    return f"{root}/outputs/{norm}"
 
 
 def _wide_schema(request: dict) -> StructType:
@@ -146,15 +154,6 @@ def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
      .partitionBy("request_id").parquet(f"{root}/_long"))
 
 
-def _completed(spark: SparkSession, root: str) -> set[int]:
-    """Ids recorded as complete under ``root`` (a short list, one per request)."""
-    path = f"{root}/_done"
-    if not path_exists(spark, path):
-        return set()
-    done = spark.read.parquet(path).select("request_id").distinct()
-    return {r.request_id for r in done.limit(MAX_REQUESTS + 1).collect()}
-
-
 def _mark_done(spark: SparkSession, root: str, request_id: int) -> None:
     marker = spark.createDataFrame([(request_id,)], "request_id long")
     marker.withColumn("completed_at", F.current_timestamp()).write.mode("append") \
@@ -171,15 +170,9 @@ def run_requests(spark: SparkSession, data_dir: str, root: str,
     written first.
     """
     write_validation_report(spark, data_dir, root)
-    done = _completed(spark, root)
-    pending = [r for r in valid_requests(spark, data_dir) if r["request_id"] not in done]
-    if max_requests is not None:
-        pending = pending[:max_requests]
-    if not pending:
-        return []
-    views_path = build_shared_views(spark, data_dir, f"{root}/_views")
     ran = []
-    for request in pending:
+    for request in islice(pending_requests(spark, data_dir, root), max_requests):
+        views_path = build_shared_views(spark, data_dir, f"{root}/_views")
         run_request(spark, data_dir, request, root, views_path)
         _mark_done(spark, root, request["request_id"])
         ran.append(request["request_id"])
@@ -188,11 +181,11 @@ def run_requests(spark: SparkSession, data_dir: str, root: str,
 
 def read_results(spark: SparkSession, root: str) -> DataFrame:
     """The long-form results of all completed requests under ``root``."""
-    if not _completed(spark, root):
+    if not path_exists(spark, f"{root}/_done"):
         return spark.createDataFrame([], "request_id long, user_id long, metric string, value long")
     done = spark.read.parquet(f"{root}/_done").select("request_id").distinct()
     long = spark.read.parquet(f"{root}/_long")
-    return long.join(F.broadcast(done), "request_id", "left_semi").select(*LONG_COLUMNS)
+    return long.join(done, "request_id", "left_semi").select(*LONG_COLUMNS)
 
 
 def rf_all_requests(spark: SparkSession, data_dir: str, output_root: str | None = None

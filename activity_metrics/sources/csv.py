@@ -71,6 +71,25 @@ def typed_event_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def _raw_events(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.schema(RAW_EVENT_SCHEMA)
+            .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN,
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path))
+
+
+def scan_page_views_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Event CSV files as raw page views: ``user_id, event_date, web_pageid``.
+
+    Lines with a wrong field count or a non-integer page are dropped.  The time
+    stays text, so a consumer can join the pages first and parse only what is
+    left.
+    """
+    raw = _raw_events(spark, path).where(F.col(CORRUPT_COLUMN).isNull())
+    return (raw.select(strict_bigint("user_text").alias("user_id"), F.col("date_text").alias("event_date"),
+                       strict_bigint("page_text").alias("web_pageid")).where("web_pageid is not null"))
+
+
 def scan_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read event CSV files (``user, "dd/MM/yyyy HH:mm", page`` with a header).
 
@@ -78,9 +97,5 @@ def scan_events_csv(spark: SparkSession, path: str) -> DataFrame:
     web_pageid``; lines with a wrong field count, an invalid time or a
     non-integer page are dropped.  CRLF and LF endings both work.
     """
-    raw = (spark.read.schema(RAW_EVENT_SCHEMA)
-           .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN,
-                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-           .csv(path))
-    typed = typed_event_fields(raw)
+    typed = typed_event_fields(_raw_events(spark, path))
     return typed.where("accepted").select("user_id", "event_ts", "event_day", "web_pageid")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from activity_metrics.functions.dates import parse_event_day
+from activity_metrics.functions.dates import parse_event_day, parse_event_time
 from activity_metrics.operators import history as H
 from activity_metrics.operators import metrics as M
 from activity_metrics.operators import views as V
@@ -108,13 +108,11 @@ def compact_changes(spark: SparkSession, path: str, keys: Sequence[str]) -> int
 
 
 def run_until_done(query_df: DataFrame, sink: Callable[[DataFrame, int], None],
-                   checkpoint: str, output_mode: str, timeout_s: float | None = None) -> None:
+                   checkpoint: str, output_mode: str) -> None:
     """Process everything available now, then stop (a restartable batch run)."""
     query = (query_df.writeStream.outputMode(output_mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -214,13 +212,13 @@ def run_daily_type_views(spark: SparkSession, landing_path: str, lookup: DataFra
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one batch: valid rows to the event table, rows with a bad time
     text to the quarantine table, and per-file partial counts."""
-    parsed = batch.withColumn("event_day", parse_event_day("event_date"))
+    parsed = batch.withColumns({"event_day": parse_event_day("event_date"), "event_ts": parse_event_time("event_date")})
     parsed = parsed.withColumn("status", F.when(F.col("event_day").isNotNull(), "valid")
                                .otherwise("quarantine")).cache()
     try:
         write_changes(parsed.where(F.col("status") == "valid").drop("status"), batch_id,
                       f"{root}/events")
-        write_changes(parsed.where(F.col("status") == "quarantine").drop("status", "event_day"),
+        write_changes(parsed.where(F.col("status") == "quarantine").drop("status", "event_day", "event_ts"),
                       batch_id, f"{root}/quarantine")
         stats = parsed.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from activity_metrics.operators import metrics as M
 from activity_metrics.operators.requests import parse_requests, request_columns
 from activity_metrics.plans import features as FJ
+from activity_metrics.plans import history as HJ
 from activity_metrics.plans import requests as RJ
 from activity_metrics.plans import sql as S
 from activity_metrics.plans.csv_job import rf_csv_job
@@ -101,8 +102,7 @@ def test_all_requests_equal_each_request_alone(spark, sf_small, scratch):
 def test_batch_restart_after_partial_request(spark, sf_small, scratch):
     root = f"{scratch}/resume"
     RJ.run_requests(spark, sf_small, root, max_requests=2)
-    pending = [r for r in RJ.valid_requests(spark, sf_small)
-               if r["request_id"] not in RJ._completed(spark, root)]
+    pending = list(RJ.pending_requests(spark, sf_small, root))
     RJ.run_request(spark, sf_small, pending[0], root,
                    RJ.build_shared_views(spark, sf_small, f"{root}/_views"))
     RJ.run_requests(spark, sf_small, root)
@@ -207,3 +207,40 @@ def test_feature_laws_and_partition_invariance(spark, sf_medium):
             bad = table.where((fre > 0) != (F.coalesce(dur, F.lit(10 ** 9)) < w))
             assert bad.count() == 0
     assert repartitioned.rdd.getNumPartitions() >= 1
+
+
+def test_windows_beyond_the_calendar(spark, sf_small):
+    table = FJ.feature_table(spark, sf_small, windows=[800_000, -800_000])
+    row = table.agg({"pageview_news_fre_800000": "sum", "pageview_news_fre_-800000": "sum"}).first()
+    assert max(row) > 0 and min(row) == 0
+
+
+def test_output_paths_stay_in_their_folder():
+    path = lambda out: RJ.request_output_path("/r", {"request_id": 7, "output": out})
+    assert path("a/b") == "/r/outputs/a/b"
+    assert path("/abs/x") == "/r/outputs/abs/x"
+    assert path("s3://bucket/x") == "/r/outputs/bucket/x"
+    assert path("_done") == "/r/outputs/_done"
+    assert path("../x") == path(None) == path(" ") == "/r/outputs/request-7"
+
+
+def test_many_completed_requests_run_nothing(spark, sf_small, scratch):
+    spark.range(20_000).withColumnRenamed("id", "request_id").write.parquet(f"{scratch}/_done")
+    assert list(RJ.pending_requests(spark, sf_small, scratch)) == []
+
+
+def test_rerun_without_rows_empties_the_date(spark, scratch):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    table = spark.createDataFrame([(1, days[0]), (2, days[1])], "user_id long, ref_date date")
+    HJ.write_by_reference_date(table, f"{scratch}/t", days)
+    HJ.write_by_reference_date(table.where("user_id = 1"), f"{scratch}/t", days)
+    assert [r.user_id for r in spark.read.parquet(f"{scratch}/t").collect()] == [1]
+
+
+def test_corrected_rerun_wins(spark, scratch):
+    day = dt.date(2024, 1, 1)
+    rows = lambda v: spark.createDataFrame([(i, "news", v, day) for i in range(50)],
+                                           "user_id long, page_type string, dur long, as_of date").repartition(5)
+    for value in (9, 3, 5):
+        HJ.merge_into_store(spark, f"{scratch}/s", rows(value))
+    assert {r.dur for r in HJ.read_store(spark, f"{scratch}/s").collect()} == {5}
