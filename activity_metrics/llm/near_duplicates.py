@@ -12,6 +12,10 @@ What is wanted are the groups of linked texts, so no list of all pairs is ever
 made: texts with the same set count once, texts that share segments are gathered
 into clusters, and a task that compares part of a cluster reports only links
 that join texts not joined yet.
+
+Segments are matched where they are computed as far as possible: of all texts
+that a task reads with the same segment, one goes on to meet those of other
+tasks.  A segment that very many texts share is thus a few rows, not a hot key.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from activity_metrics.llm.components import connected_components
 from activity_metrics.llm.words import scrambled, word_hashes
@@ -30,9 +35,12 @@ from activity_metrics.workspace import written
 
 SEGMENT_SLOTS = 256
 CHECK_BITS = 1024
-# Texts of one cluster that a task compares with as many others.
-TILE = 512
+# Texts of one cluster, and shingles in them, that a task compares with as many others.
+TILE = 4096
+TILE_SHINGLES = 2_000_000
 TEXTS_AT_ONCE = 512
+# Segment keys that a task holds to match them with each other.
+KEYS_AT_ONCE = 4_000_000
 _FACTORS = np.random.default_rng(11).integers(1, 2 ** 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -105,63 +113,94 @@ def segment_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _profile(words: int, percent: int):
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands = SizeBands(percent)
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
-                sets = shingle_sets(rows["text"], words)
-                digest = lambda s, f: int((scrambled(s * f)).sum(dtype=np.uint64).view(np.int64))
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets],
-                    "digest": [digest(s, _FACTORS[60]) for s in sets],
-                    "check": [digest(s, _FACTORS[61]) for s in sets],
-                    "keys": [segment_keys(s, bands).view(np.int64) for s in sets]})
+def _digest(shingles: np.ndarray, factor: np.uint64) -> int:
+    """A number that stands for a whole set."""
+    return int(scrambled(shingles * factor).sum(dtype=np.uint64).view(np.int64))
 
-    return profile
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start:start + TEXTS_AT_ONCE]
 
-def _sets(words: int):
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[start:start + TEXTS_AT_ONCE]
-                found = [s.tobytes() for s in shingle_sets(rows["text"], words)]
-                yield rows[["doc_id", "cluster", "blocks"]].assign(shingles=found)
 
-    return sets
+def _profile(words: int):
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _slices(batches):
+            sets = shingle_sets(rows["text"], words)
+            yield pd.DataFrame({
+                "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets],
+                "digest": [_digest(s, _FACTORS[60]) for s in sets],
+                "check": [_digest(s, _FACTORS[61]) for s in sets]})
 
+    return profile
 
-def _compare(percent: int):
+
+def matched(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same meetings of ``nodes`` on equal ``keys`` in fewer rows.
+
+    Each key keeps one node.  The others meet that node on a key of the two,
+    once for all the keys that they share.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, nodes = keys[order], nodes[order]
+    first = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    kept = nodes[first]
+    leader = kept[np.cumsum(first) - 1]
+    apart = leader != nodes
+    leader, other = leader[apart], nodes[apart]
+    pair, at = np.unique(scrambled(leader * _FACTORS[58] + other * _FACTORS[59]), return_index=True)
+    return np.concatenate([keys[first], pair, pair]), np.concatenate([kept, leader[at], other[at]])
+
+
+def _meetings(words: int, percent: int):
+    """``key, node``: sets, by their digest, that share a key may be linked."""
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bands, keys, nodes, held = SizeBands(percent), [], [], 0
+
+        def rows() -> pd.DataFrame:
+            key, node = matched(np.concatenate(keys), np.concatenate(nodes))
+            return pd.DataFrame({"key": key.view(np.int64), "node": node.view(np.int64)})
+
+        for batch in _slices(batches):
+            for shingles in shingle_sets(batch["text"], words):
+                own = segment_keys(shingles, bands) if len(shingles) else shingles
+                keys.append(own)
+                nodes.append(np.full(len(own), _digest(shingles, _FACTORS[60])).view(np.uint64))
+                held += len(own)
+            if held >= KEYS_AT_ONCE:
+                yield rows()
+                keys, nodes, held = [], [], 0
+        if held:
+            yield rows()
+
+    return meet
+
+
+def _compare(words: int, percent: int):
     bands = SizeBands(percent)
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Links that join the tile's texts; with two blocks, only those across."""
         rows = rows.sort_values("doc_id")
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        sets = shingle_sets(rows["text"], words)
         ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
         sizes = np.array([len(s) for s in sets])
         sketch = np.stack([np.packbits((np.bincount((s % np.uint64(CHECK_BITS)).astype(np.int64), minlength=CHECK_BITS)
                                         & 1).astype(np.uint8)).view(np.uint64) for s in sets])
-        parent = list(range(len(ids)))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = i = parent[parent[i]]
-            return i
-
+        group = np.arange(len(ids))
         links = []
         for i in range(len(ids) - 1):
-            differ = np.bitwise_count(sketch[i + 1:] ^ sketch[i]).sum(axis=1)
-            near = differ <= bands.most_different(sizes[i + 1:] + sizes[i])
+            others = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
             if key[1] != key[2]:
-                near &= block[i + 1:] != block[i]
-            for j in np.flatnonzero(near) + i + 1:
-                if root(i) != root(j):
+                others = others[block[others] != block[i]]
+            differ = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1)
+            for j in others[differ <= bands.most_different(sizes[others] + sizes[i])]:
+                if group[i] != group[j]:
                     common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                        parent[root(j)] = root(i)
+                        group[group == group[j]] = group[i]
                         links.append((ids[i], ids[j]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -180,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     profile = written(texts.mapInPandas(
-        _profile(words, percent), "doc_id long, n_shingles long, digest long, check long, keys array<long>"), "shingles")
+        _profile(words), "doc_id long, n_shingles long, digest long, check long"), "shingles")
 
     # texts with the same set: the smallest id stands for all
     same = ["digest", "check", "n_shingles"]
@@ -188,25 +227,26 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     classes = written(usable.groupBy(same).agg(F.min("doc_id").alias("first_id")), "shingle-classes")
     member = usable.select("doc_id", *same).join(classes, same)
 
-    # first texts that share a segment belong to one cluster
-    firsts = classes.select(F.col("first_id").alias("doc_id"), *same)
-    keys = usable.join(firsts, ["doc_id", *same], "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = (keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-              .filter("a < last").select("key", "a"))
-    meetings = keys.join(shared, "key").select("a", F.col("doc_id").alias("b"))
-    clusters = written(connected_components(meetings, "clusters"), "clusters")
-    sizes = clusters.groupBy("component").agg((1 + F.floor((F.count("*") - 1) / TILE)).cast("int").alias("blocks"))
-    candidates = clusters.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
+    # sets that share a segment belong to one cluster
+    before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
+    meetings = (texts.filter("doc_id is not null").select("text")
+                .mapInPandas(_meetings(words, percent), "key long, node long")
+                .select(F.col("node").alias("a"), before.alias("b")).filter("a != b"))
+    clusters = (connected_components(meetings, "clusters")
+                .join(classes, F.col("node") == F.col("digest")).select("first_id", "component", "n_shingles"))
+    clusters = written(clusters, "clusters")
+    tiles = F.greatest((F.count("*") - 1) / TILE, F.sum("n_shingles") / TILE_SHINGLES)
+    sizes = clusters.groupBy("component").agg((1 + F.floor(tiles)).cast("int").alias("blocks"))
+    candidates = written(clusters.join(sizes, "component").select(
+        F.col("first_id").alias("doc_id"), F.col("component").alias("cluster"), "blocks").distinct(), "candidates")
 
     # each pair of blocks of a cluster is compared in one task
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    sets = (texts.join(candidates, "doc_id").mapInPandas(
-        _sets(words), "doc_id long, cluster long, blocks int, shingles binary")
-        .withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    links = (sets.select("doc_id", "cluster", "block", "low", "high", "shingles")
-             .groupBy("cluster", "low", "high").applyInPandas(_compare(percent), "a long, b long"))
+    tiled = (texts.join(candidates, "doc_id")
+             .withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    links = (tiled.select("doc_id", "cluster", "block", "low", "high", "text")
+             .groupBy("cluster", "low", "high").applyInPandas(_compare(words, percent), "a long, b long"))
 
     # an id with several texts links them
     several = member.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("last")).filter("a < last")
