@@ -263,9 +263,11 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Of several rows with that id the smallest stays.  Rows without id all stay.
+    Texts are linked when their sets of five-word shingles have a similarity of
+    0.8 or more.  Of several rows with the smallest id the smallest stays.  Rows
+    without id all stay.
     """
-    first = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    first = near_duplicate_groups(docs, words=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
     return kept.select("row.*").unionByName(docs.filter("doc_id is null"))
 
