@@ -6,10 +6,12 @@ the values are first counted into a histogram — one row per distinct value —
 whose running sum gives, for each value, the number of users below it.  The
 histogram is small: distinct recencies are bounded by the days of history,
 and ``k`` distinct positive view counts need at least ``k(k+1)/2`` views, so
-there are at most ``sqrt(2 * views)`` of them.  It is joined back to the
-users; adaptive execution measures the histogram once it is built and
-broadcasts it when it is under the broadcast threshold, else keeps the
-shuffle join.
+there are at most ``sqrt(2 * views)`` of them.
+
+The users and both histograms are written tables.  The view log is thus read
+once, and Spark knows the histograms' true sizes when it plans their joins: it
+broadcasts them and leaves the users where they are, so that the many users
+with the same small count never meet in one task.
 """
 
 from __future__ import annotations
@@ -17,17 +19,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from activity_metrics.workspace import written
+
 
 def users_below(users: DataFrame, value_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col`` = number of users whose ``value_col`` is strictly
-    smaller, and ``n_users``."""
+    """``value_col, out_col, n_users``: for each value, the number of users
+    with a strictly smaller one, and of all users."""
     hist = users.groupBy(value_col).agg(F.count(F.lit(1)).alias("_k"))
     running = F.sum("_k").over(Window.orderBy(value_col)
                                .rowsBetween(Window.unboundedPreceding, 0))
-    below = hist.select(value_col, (running - F.col("_k")).alias(out_col),
-                        F.sum("_k").over(Window.partitionBy()).alias("n_users"))
-    base = users.drop("n_users") if "n_users" in users.columns else users
-    return base.join(below, value_col, "inner")
+    return hist.select(value_col, (running - F.col("_k")).alias(out_col),
+                       F.sum("_k").over(Window.partitionBy()).alias("n_users"))
 
 
 def rf_scores(users: DataFrame, recency_col: str = "dur", frequency_col: str = "fre_365"
@@ -35,7 +37,10 @@ def rf_scores(users: DataFrame, recency_col: str = "dur", frequency_col: str = "
     """Add r_score = 5 - floor(5 L / N), with L users of strictly smaller
     recency, and f_score = 1 + floor(5 S / N), with S users of strictly
     smaller frequency.  Ties share a score."""
-    ranked = users_below(users_below(users, recency_col, "_l"), frequency_col, "_s")
+    users = written(users, "score-users")
+    by_recency = written(users_below(users, recency_col, "_l"), "score-recencies")
+    by_frequency = written(users_below(users, frequency_col, "_s").drop("n_users"), "score-frequencies")
+    ranked = users.join(by_recency, recency_col).join(by_frequency, frequency_col)
     n = F.col("n_users")
     r = (F.lit(5) - F.floor(F.col("_l") * 5 / n)).cast("int")
     f = (F.lit(1) + F.floor(F.col("_s") * 5 / n)).cast("int")

@@ -41,3 +41,11 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_scores_leave_users_in_place(spark, sf_small):
+    """Neither the view log nor a shuffle is left in the plan of the scores."""
+    scores = RP.rf_score_quintiles(spark, sf_small)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "page_views" not in plan and "hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 2
