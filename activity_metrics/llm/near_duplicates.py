@@ -94,8 +94,19 @@ class SizeBands:
                     yield band, differ + 1 + differ // 16, differ // 16
 
 
-def segment_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """A key for each segment of the set's sketches; linked sets share one.
+def band_nodes(size: int, digest: int, bands: SizeBands) -> list[int]:
+    """What stands for a set in each band where it looks for partners.
+
+    Clusters are made band by band, so that passages which many texts share
+    can't chain short texts to long ones.
+    """
+    numbers = np.array([band for band, _, _ in bands.of(size)], dtype=np.uint64)
+    own = np.array([digest]).view(np.uint64)
+    return scrambled(own + (numbers + np.uint64(1)) * _FACTORS[57]).view(np.int64).tolist()
+
+
+def segment_keys(shingles: np.ndarray, bands: SizeBands) -> list[np.ndarray]:
+    """For each band, a key per segment of the set's sketch; linked sets share one.
 
     Segments without a set bit are alike in unrelated texts.  With ``spare``
     segments more than needed they can be left out, unless there are more.
@@ -110,7 +121,7 @@ def segment_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
         key = scrambled(key + np.arange(segments, dtype=np.uint64) * _FACTORS[62] + np.uint64(band) * _FACTORS[63])
         filled = parts.any(axis=1)
         keys.append(key[filled] if (~filled).sum() <= spare else key)
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    return keys
 
 
 def _digest(shingles: np.ndarray, factor: np.uint64) -> int:
@@ -124,13 +135,15 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[start:start + TEXTS_AT_ONCE]
 
 
-def _profile(words: int):
+def _profile(words: int, percent: int):
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bands = SizeBands(percent)
         for rows in _slices(batches):
             sets = shingle_sets(rows["text"], words)
+            digests = [_digest(s, _FACTORS[60]) for s in sets]
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets],
-                "digest": [_digest(s, _FACTORS[60]) for s in sets],
+                "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests,
+                "nodes": [band_nodes(len(s), d, bands) if len(s) else [] for s, d in zip(sets, digests)],
                 "check": [_digest(s, _FACTORS[61]) for s in sets]})
 
     return profile
@@ -154,7 +167,7 @@ def matched(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _meetings(words: int, percent: int):
-    """``key, node``: sets, by their digest, that share a key may be linked."""
+    """``key, node``: sets that share a key in a band may be linked."""
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands, keys, nodes, held = SizeBands(percent), [], [], 0
@@ -165,10 +178,13 @@ def _meetings(words: int, percent: int):
 
         for batch in _slices(batches):
             for shingles in shingle_sets(batch["text"], words):
-                own = segment_keys(shingles, bands) if len(shingles) else shingles
-                keys.append(own)
-                nodes.append(np.full(len(own), _digest(shingles, _FACTORS[60])).view(np.uint64))
-                held += len(own)
+                if not len(shingles):
+                    continue
+                names = band_nodes(len(shingles), _digest(shingles, _FACTORS[60]), bands)
+                for node, own in zip(names, segment_keys(shingles, bands)):
+                    keys.append(own)
+                    nodes.append(np.full(len(own), node).view(np.uint64))
+                    held += len(own)
             if held >= KEYS_AT_ONCE:
                 yield rows()
                 keys, nodes, held = [], [], 0
@@ -219,21 +235,23 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     profile = written(texts.mapInPandas(
-        _profile(words), "doc_id long, n_shingles long, digest long, check long"), "shingles")
+        _profile(words, percent), "doc_id long, n_shingles long, digest long, nodes array<long>, check long"), "shingles")
 
     # texts with the same set: the smallest id stands for all
     same = ["digest", "check", "n_shingles"]
     usable = profile.filter("n_shingles > 0 and doc_id is not null")
-    classes = written(usable.groupBy(same).agg(F.min("doc_id").alias("first_id")), "shingle-classes")
+    classes = written(usable.groupBy(same).agg(
+        F.min("doc_id").alias("first_id"), F.min("nodes").alias("nodes")), "shingle-classes")
     member = usable.select("doc_id", *same).join(classes, same)
 
-    # sets that share a segment belong to one cluster
+    # sets that share a segment in a band belong to one cluster of that band
     before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
     meetings = (texts.filter("doc_id is not null").select("text")
                 .mapInPandas(_meetings(words, percent), "key long, node long")
                 .select(F.col("node").alias("a"), before.alias("b")).filter("a != b"))
     clusters = (connected_components(meetings, "clusters")
-                .join(classes, F.col("node") == F.col("digest")).select("first_id", "component", "n_shingles"))
+                .join(classes.select("first_id", "n_shingles", F.explode("nodes").alias("node")), "node")
+                .select("first_id", "component", "n_shingles"))
     clusters = written(clusters, "clusters")
     tiles = F.greatest((F.count("*") - 1) / TILE, F.sum("n_shingles") / TILE_SHINGLES)
     sizes = clusters.groupBy("component").agg((1 + F.floor(tiles)).cast("int").alias("blocks"))
