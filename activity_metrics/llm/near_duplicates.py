@@ -118,7 +118,7 @@ def segment_keys(shingles: np.ndarray, bands: SizeBands) -> list[np.ndarray]:
         bits = np.bincount(slot.astype(np.int64), minlength=segments * SEGMENT_SLOTS) & 1
         parts = np.packbits(bits.astype(np.uint8)).view(np.uint64).reshape(segments, -1)
         key = scrambled(parts * _FACTORS[:parts.shape[1]]).sum(axis=1, dtype=np.uint64)
-        key = scrambled(key + np.arange(segments, dtype=np.uint64) * _FACTORS[62] + np.uint64(band) * _FACTORS[63])
+        key = scrambled(key + np.arange(segments, dtype=np.uint64) * _FACTORS[62] + np.array([band], np.uint64) * _FACTORS[63])
         filled = parts.any(axis=1)
         keys.append(key[filled] if (~filled).sum() <= spare else key)
     return keys
