@@ -2,15 +2,17 @@
 
 Counts of words and word pairs are taken over all training texts.  The filter
 holds no counts: an n-gram is entered once for every step of a logarithmic scale
-that its count reaches, and its count is read back by probing for the highest
-step that is there.  The filter has a fixed largest size, so it can be broadcast
-whatever the corpus; word pairs seen once are left to the single-word model.
+that its count reaches, and its count is read back by probing upwards for the
+first step that isn't there.  The filter grows with its entries, so its answers are
+as good for a large corpus as for a small one.  It is broadcast while it is small;
+a larger one stays in segments, to which the n-grams of the texts are sent.
+Word pairs seen once are left to the single-word model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,11 @@ from activity_metrics.workspace import written
 
 # The filter is built in segments of this many bits, one task each.
 SEGMENT_BITS = 1 << 19
-MOST_SEGMENTS = 1 << 10
 PROBES = 4
+# With four probes, an absent entry seems to be there in about 0.7 % of all cases.
+BITS_PER_ENTRY = 12
+# Every Python worker holds a filter that is broadcast; larger ones aren't.
+LARGEST_BROADCAST_BITS = 1 << 30
 # The end of a text, counted as a word.
 END = np.uint64(0x5851F42D4C957F2D)
 # Words at least this frequent are broadcast with their exact counts: there can
@@ -103,11 +108,38 @@ def _build_segment(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits).tobytes()]})
 
 
+def segments_for(entries: int) -> int:
+    """Segments of a filter with room for so many entries."""
+    return max(1, -(-entries * BITS_PER_ENTRY // SEGMENT_BITS))
+
+
+def read_counts(grams: np.ndarray, bits: np.ndarray, segments: int) -> np.ndarray:
+    """Approximate counts of distinct n-grams from a filter of so many segments.
+
+    Steps are tried from the lowest on, so one false answer shifts a count by one
+    step instead of making a rare n-gram a frequent one.
+    """
+    reached, active, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
+    while active.size and step < len(STEPS):
+        own = grams[active]
+        at = _bits(own, np.array([step])) + (own.view(np.int64) % segments) * SEGMENT_BITS
+        active = active[((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
+        step += 1
+        reached[active] = step
+    above = STEPS[np.minimum(reached, len(STEPS) - 1)]
+    return np.where(reached > 0, (STEPS[np.maximum(reached - 1, 0)] + above - 1) / 2, 0.0)
+
+
 @dataclass
 class NgramModel:
-    """The filter, totals of the training texts, and exact counts of frequent words."""
+    """The filter, totals of the training texts, and exact counts of frequent words.
+
+    A filter too large to broadcast is a table of segments, ``stored``, instead of
+    the array ``filter``.
+    """
 
-    filter: np.ndarray
+    filter: np.ndarray | None
+    stored: DataFrame | None
     segments: int
     total: int
     distinct: int
@@ -115,39 +147,28 @@ class NgramModel:
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
-    def _holds(self, grams: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        segment = (grams.view(np.int64) % self.segments) * SEGMENT_BITS
-        at = _bits(grams, steps) + segment
-        return ((self.filter[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)
-
     def count(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate counts, by bisection over the steps that the filter holds."""
+        """Approximate counts from the filter."""
         unique, where = np.unique(grams, return_inverse=True)
-        low = np.where(self._holds(unique, np.zeros(len(unique), np.int64)), 0, -1)
-        high = np.where(low < 0, 0, len(STEPS) - 1)
-        while (active := np.flatnonzero(high - low > 1)).size:
-            middle = (low[active] + high[active]) // 2
-            there = self._holds(unique[active], middle)
-            low[active[there]] = middle[there]
-            high[active[~there]] = middle[~there]
-        counts = np.where(low < 0, 0, (STEPS[low] + STEPS[np.minimum(low + 1, len(STEPS) - 1)] - 1) / 2)
-        return counts[where]
-
-    def log_probabilities(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return read_counts(unique, self.filter, self.segments)[where]
+
+    def log_probabilities(self, words: np.ndarray, starts: np.ndarray,
+                          count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """log10 of each token's probability after the token before it.
 
         Seen words share what the words seen once leave over; unseen ones share
         the rest as if there were as many as seen ones.  A word pair's own
-        frequency has a fixed weight beside the single word's.
+        frequency has a fixed weight beside the single word's.  ``count`` gives
+        the counts of n-grams.
         """
         if not self.total:
             return np.zeros(len(words))
         new = max(self.once, 1) / (self.total + 1)
-        counts = self.count(words)
-        single = np.where(counts > 0, (1 - new) * counts / self.total, new / (self.distinct + 1))
+        counts = count(words)
+        single = np.where(counts > 0, (1 - new) * np.minimum(counts / self.total, 1), new / (self.distinct + 1))
         before = np.concatenate([[END], words[:-1]])
         before[starts[:-1]] = END
-        after = self.count(pairs(words, starts)) / np.maximum(self.count(before), 1)
+        after = count(pairs(words, starts)) / np.maximum(count(before), 1)
         return np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * np.minimum(after, 1))
 
 
@@ -157,22 +178,74 @@ def train(texts: DataFrame) -> tuple[NgramModel, DataFrame]:
     Null texts count as empty ones; each text counts one end.
     """
     words = written(count_grams(texts, with_pairs=False), "word-counts")
-    total, distinct, once = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
+    sizes = words.groupBy("n").agg(F.count("*").alias("grams")).toPandas().astype("int64")
+    total, distinct = int((sizes["n"] * sizes["grams"]).sum()), int(sizes["grams"].sum())
+    once = int(sizes.loc[sizes["n"] == 1, "grams"].sum())
     frequent = words.filter(F.col("n") * FREQUENT_WORDS >= total).toPandas().sort_values("gram")
-    # about sixteen bits a word of training text, up to the largest size
-    segments = min(MOST_SEGMENTS, 1 << max(0, (16 * total // SEGMENT_BITS)).bit_length())
+    # an n-gram has at most as many entries as occurrences, and there are as many
+    # pairs as words
+    entries = int((np.searchsorted(STEPS, sizes["n"], side="right") * sizes["grams"]).sum()) + total
+    segments = segments_for(entries)
     repeated = count_grams(texts, with_pairs=True).filter("n > 1")
     built = (words.unionByName(repeated).withColumn("segment", F.pmod("gram", F.lit(segments)).cast("int"))
              .groupBy("segment").applyInPandas(_build_segment, "segment int, bits binary"))
-    bits = np.zeros(segments * SEGMENT_BITS // 8, np.uint8)
-    width = SEGMENT_BITS // 8
-    for row in built.toLocalIterator():
-        bits[row["segment"] * width:(row["segment"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
-    return NgramModel(bits, segments, int(total), int(distinct), int(once),
+    bits = stored = None
+    if segments * SEGMENT_BITS > LARGEST_BROADCAST_BITS:
+        stored = written(built, "ngram-filter")
+    else:
+        width = SEGMENT_BITS // 8
+        bits = np.zeros(segments * width, np.uint8)
+        for row in built.toLocalIterator():
+            bits[row["segment"] * width:(row["segment"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
+    return NgramModel(bits, stored, segments, total, distinct, once,
                       frequent["gram"].to_numpy(), frequent["n"].to_numpy()), words
 
 
+def _asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct n-grams of each group of texts."""
+    for batch in batches:
+        for group, rows in batch.groupby("text_group"):
+            words, starts = tokens(rows["text"])
+            grams = np.unique(np.concatenate([words, pairs(words, starts), [END]]))
+            yield pd.DataFrame({"text_group": group, "gram": grams.view(np.int64)})
+
+
+def _answer(asked: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
+    """Counts of the n-grams that were sent to a segment of the filter."""
+    grams, where = np.unique(asked["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    counts = np.zeros(len(grams))
+    if len(segment):
+        counts = read_counts(grams, np.frombuffer(segment["bits"].iloc[0], np.uint8), 1)
+    return asked[["text_group", "gram"]].assign(n=counts[where])
+
+
+def stored_filter_scores(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """``row, score`` of texts with a ``row`` number, from a filter kept in segments.
+
+    Groups of neighbouring texts send their distinct n-grams to the segments and
+    get the counts back.
+    """
+    own = replace(model, stored=None)
+    shared = texts.sparkSession.sparkContext.broadcast(own)
+    texts = texts.select("row", "text", F.expr(f"row div {TEXTS_AT_ONCE}").alias("text_group"))
+    asked = (texts.select("text_group", "text").mapInPandas(_asked, "text_group long, gram long")
+             .withColumn("segment", F.pmod("gram", F.lit(model.segments)).cast("int")))
+    answers = (asked.groupBy("segment").cogroup(model.stored.groupBy("segment"))
+               .applyInPandas(_answer, "text_group long, gram long, n double"))
+
+    def score(rows: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+        counted = counted.sort_values("gram")
+        grams, counts = counted["gram"].to_numpy(), counted["n"].to_numpy()
+        words, starts = tokens(rows["text"])
+        logs = shared.value.log_probabilities(
+            words, starts, lambda g: counts[np.searchsorted(grams, g.view(np.int64))])
+        text = np.repeat(np.arange(len(rows)), np.diff(starts))
+        return pd.DataFrame({"row": rows["row"], "score": np.bincount(text, logs, len(rows))})
+
+    return (texts.groupBy("text_group").cogroup(answers.groupBy("text_group"))
+            .applyInPandas(score, "row long, score double"))
+
+
 def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every row.
 
@@ -181,7 +254,8 @@ def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFra
     task; the others, none of which can be a hot key, are joined with the exact
     counts.  Null and empty texts consist of an end alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
+    in_segments = model.stored is not None
     scale = 0.1 * (model.distinct + 1) + model.total
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,7 +263,8 @@ def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFra
         for rows in _slices(batches):
             grams, starts = tokens(rows["text"])
             text = np.repeat(np.arange(len(rows)), np.diff(starts))
-            score = np.bincount(text, own.log_probabilities(grams, starts), len(rows))
+            score = None if in_segments else np.bincount(
+                text, own.log_probabilities(grams, starts, own.count), len(rows))
             signed = grams.view(np.int64)
             place = np.minimum(np.searchsorted(own.frequent, signed), max(0, len(own.frequent) - 1))
             known = own.frequent[place] == signed if len(own.frequent) else np.zeros(len(signed), bool)
@@ -197,18 +272,23 @@ def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFra
             yield pd.DataFrame({
                 "row": at + np.arange(len(rows)), "doc_id": rows["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None),
                 "gram": None, "n_tokens": np.diff(starts), "n_known": np.bincount(text[known], minlength=len(rows)),
-                "base_score": np.bincount(text[known], logs, len(rows)), "score": score})
+                "base_score": np.bincount(text[known], logs, len(rows)), "score": score,
+                "text": rows["text"].to_numpy() if in_segments else None})
             rare = pd.DataFrame({"row": at + text[~known], "gram": signed[~known]})
-            yield rare.assign(doc_id=None, n_tokens=None, n_known=None, base_score=None, score=None)
+            yield rare.assign(doc_id=None, n_tokens=None, n_known=None, base_score=None, score=None, text=None)
             at += len(rows)
 
-    schema = "row long, doc_id long, gram long, n_tokens long, n_known long, base_score double, score double"
+    schema = "row long, doc_id long, gram long, n_tokens long, n_known long, base_score double, score double, text string"
     found = written(docs.select("doc_id", "text").mapInPandas(read, schema), "scored-texts")
     exact = words.filter(F.col("n") * FREQUENT_WORDS < model.total)
     count = F.coalesce("n", F.lit(0))
     rare = (found.filter("gram is not null").select("row", "gram").join(exact, "gram", "left").groupBy("row")
             .agg(F.sum(F.log10((count + 0.1) / scale)).alias("rare_score"), F.count("n").alias("rare_known")))
-    return (found.filter("gram is null").drop("gram").join(rare, "row", "left").select(
+    scored = found.filter("gram is null").drop("gram", "text")
+    if in_segments:
+        scored = scored.drop("score").join(
+            stored_filter_scores(found.filter("gram is null").select("row", "text"), model), "row")
+    return (scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score"))

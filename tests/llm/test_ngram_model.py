@@ -66,6 +66,26 @@ def test_filter_counts(scored):
     assert (unseen > 0).mean() < 0.02
 
 
+def test_filter_has_room_for_all_entries():
+    for entries in (1, 10 ** 6, 10 ** 9, 10 ** 12):
+        assert M.segments_for(entries) * M.SEGMENT_BITS >= M.BITS_PER_ENTRY * entries
+
+
+def test_filter_too_large_to_broadcast_gives_the_same_scores(spark, scored, monkeypatch):
+    texts, _, rows = scored
+    monkeypatch.setattr(M, "LARGEST_BROADCAST_BITS", 0)
+    monkeypatch.setattr(M, "segments_for", lambda entries: 5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model, words = M.train(docs.filter("doc_id % 10 != 0"))
+    assert model.filter is None
+    found = M.score_texts(docs, model, words).collect()
+    assert len(found) == len(texts)
+    # the five segments hold other false entries than the single one
+    off = [abs(r["score"] - rows[r["doc_id"]]["score"]) > 1e-3 * abs(r["score"]) for r in found]
+    assert sum(off) <= 0.02 * len(off)
+    assert all(math.isclose(r["base_score"], rows[r["doc_id"]]["base_score"], rel_tol=1e-9) for r in found)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     model, words = M.train(docs.limit(0))
