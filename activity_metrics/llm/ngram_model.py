@@ -6,12 +6,11 @@ that its count reaches, and its count is read back by probing upwards for the
 first step that isn't there.  The filter grows with its entries, so its answers are
 as good for a large corpus as for a small one.  It is broadcast while it is small;
 a larger one stays in segments, to which the n-grams of the texts are sent.
-Word pairs seen once are left to the single-word model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +25,7 @@ from activity_metrics.sources.tables import read_table
 from activity_metrics.workspace import written
 
 # The filter is built in segments of this many bits, one task each.
-SEGMENT_BITS = 1 << 19
+SEGMENT_BITS = 1 << 21
 PROBES = 4
 # With four probes, an absent entry seems to be there in about 0.7 % of all cases.
 BITS_PER_ENTRY = 12
@@ -72,39 +71,66 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[start:start + TEXTS_AT_ONCE]
 
 
-def _counted(with_pairs: bool):
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [tokens(rows["text"])[0] for rows in _slices([batch])]
+        if found:
+            words, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"gram": words.view(np.int64), "n": n})
+
+
+def by_segment(grams: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts n-grams by segment, the segments met, and where each begins."""
+    segment = grams.view(np.int64) % segments
+    order = np.argsort(segment, kind="stable")
+    met, starts = np.unique(segment[order], return_index=True)
+    return order, met, np.append(starts, len(grams))
+
+
+def marks_of(grams: np.ndarray) -> np.ndarray:
+    """What tells the n-grams of one segment apart: half of their hashes.
+
+    Two of a segment's n-grams are confused far less often than by the filter.
+    """
+    return (grams >> np.uint64(32)).astype(np.uint32)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [values[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+
+
+def _count_entries(segments: int):
+    """Counts of words and pairs in parts of the texts, in one row for each segment."""
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for rows in _slices([batch]):
                 words, starts = tokens(rows["text"])
-                found.append(pairs(words, starts) if with_pairs else words)
+                found += [words, pairs(words, starts)]
             if found:
                 grams, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"gram": grams.view(np.int64), "n": n})
+                order, met, starts = by_segment(grams, segments)
+                yield pd.DataFrame({"segment": met, "marks": _packed(marks_of(grams[order]), starts), "n": _packed(n[order], starts)})
 
     return count
 
 
-def count_grams(texts: DataFrame, *, with_pairs: bool) -> DataFrame:
-    """``gram, n``: how often each word, or each pair of neighbours, occurs."""
-    return (texts.select("text").mapInPandas(_counted(with_pairs), "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
-
-
-def _bits(grams: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Bit positions, within a gram's segment, of its entry for a step: a row per probe."""
-    seed = scrambled(grams + (steps.astype(np.uint64) + np.uint64(1)) * np.uint64(0x2545F4914F6CDD1D))
+def _bits(marks: np.ndarray, step: int) -> np.ndarray:
+    """Bit positions, within its segment, of each n-gram's entry for a step: a row per probe."""
+    seed = scrambled(marks + np.uint64((step + 1) * 0x2545F4914F6CDD1D & 0xFFFFFFFFFFFFFFFF))
     second = scrambled(seed) | np.uint64(1)
-    return np.stack([(seed + second * np.uint64(i)) % np.uint64(SEGMENT_BITS) for i in range(PROBES)]).astype(np.int64)
+    return np.stack([(seed + second * np.uint64(i)) & np.uint64(SEGMENT_BITS - 1) for i in range(PROBES)]).astype(np.int64)
 
 
 def _build_segment(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    grams = rows["gram"].to_numpy().view(np.uint64)
-    reached = np.searchsorted(STEPS, rows["n"].to_numpy(), side="right")
+    """A segment of the filter from partial counts of all its n-grams."""
+    marks, where = np.unique(np.frombuffer(b"".join(rows["marks"]), np.uint32), return_inverse=True)
+    counts = np.bincount(where, np.frombuffer(b"".join(rows["n"]), np.int64))
+    reached = np.searchsorted(STEPS, counts, side="right")
     bits = np.zeros(SEGMENT_BITS, np.uint8)
     for step in range(int(reached.max())):
-        bits[_bits(grams[reached > step], np.array([step])).ravel()] = 1
+        bits[_bits(marks[reached > step], step).ravel()] = 1
     return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits).tobytes()]})
 
 
@@ -113,19 +139,23 @@ def segments_for(entries: int) -> int:
     return max(1, -(-entries * BITS_PER_ENTRY // SEGMENT_BITS))
 
 
-def read_counts(grams: np.ndarray, bits: np.ndarray, segments: int) -> np.ndarray:
-    """Approximate counts of distinct n-grams from a filter of so many segments.
+def steps_reached(marks: np.ndarray, bits: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """How many steps the filter holds for each n-gram, whose segment begins at a bit.
 
     Steps are tried from the lowest on, so one false answer shifts a count by one
     step instead of making a rare n-gram a frequent one.
     """
-    reached, active, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
+    reached, active, step = np.zeros(len(marks), np.int16), np.arange(len(marks)), 0
     while active.size and step < len(STEPS):
-        own = grams[active]
-        at = _bits(own, np.array([step])) + (own.view(np.int64) % segments) * SEGMENT_BITS
+        at = _bits(marks[active], step) + begins[active]
         active = active[((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
         step += 1
         reached[active] = step
+    return reached
+
+
+def count_at(reached: np.ndarray) -> np.ndarray:
+    """The middle of the counts that reach so many steps."""
     above = STEPS[np.minimum(reached, len(STEPS) - 1)]
     return np.where(reached > 0, (STEPS[np.maximum(reached - 1, 0)] + above - 1) / 2, 0.0)
 
@@ -149,27 +179,27 @@ class NgramModel:
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         """Approximate counts from the filter."""
-        unique, where = np.unique(grams, return_inverse=True)
-        return read_counts(unique, self.filter, self.segments)[where]
+        begins = grams.view(np.int64) % self.segments * SEGMENT_BITS
+        return count_at(steps_reached(marks_of(grams), self.filter, begins))
 
-    def log_probabilities(self, words: np.ndarray, starts: np.ndarray,
-                          count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def log_probabilities(self, starts: np.ndarray, where: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the token before it.
 
-        Seen words share what the words seen once leave over; unseen ones share
-        the rest as if there were as many as seen ones.  A word pair's own
-        frequency has a fixed weight beside the single word's.  ``count`` gives
-        the counts of n-grams.
+        ``counts`` are those of the texts' distinct n-grams, and ``where`` tells
+        which of them the tokens are.  Seen words share what the words seen once
+        leave over; unseen ones share the rest as if there were as many as seen
+        ones.  A word pair's own frequency has a fixed weight beside the single
+        word's.
         """
+        word, pair, end = where[:len(where) // 2], where[len(where) // 2:-1], where[-1]
         if not self.total:
-            return np.zeros(len(words))
+            return np.zeros(len(word))
         new = max(self.once, 1) / (self.total + 1)
-        counts = count(words)
         single = np.where(counts > 0, (1 - new) * np.minimum(counts / self.total, 1), new / (self.distinct + 1))
-        before = np.concatenate([[END], words[:-1]])
-        before[starts[:-1]] = END
-        after = count(pairs(words, starts)) / np.maximum(count(before), 1)
-        return np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * np.minimum(after, 1))
+        before = np.concatenate([[end], word[:-1]])
+        before[starts[:-1]] = end
+        after = counts[pair] / np.maximum(counts[before], 1)
+        return np.log10((1 - PAIR_WEIGHT) * single[word] + PAIR_WEIGHT * np.minimum(after, 1))
 
 
 def train(texts: DataFrame) -> tuple[NgramModel, DataFrame]:
@@ -177,7 +207,8 @@ def train(texts: DataFrame) -> tuple[NgramModel, DataFrame]:
 
     Null texts count as empty ones; each text counts one end.
     """
-    words = written(count_grams(texts, with_pairs=False), "word-counts")
+    words = written(texts.select("text").mapInPandas(_count_words, "gram long, n long")
+                    .groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
     sizes = words.groupBy("n").agg(F.count("*").alias("grams")).toPandas().astype("int64")
     total, distinct = int((sizes["n"] * sizes["grams"]).sum()), int(sizes["grams"].sum())
     once = int(sizes.loc[sizes["n"] == 1, "grams"].sum())
@@ -186,8 +217,7 @@ def train(texts: DataFrame) -> tuple[NgramModel, DataFrame]:
     # pairs as words
     entries = int((np.searchsorted(STEPS, sizes["n"], side="right") * sizes["grams"]).sum()) + total
     segments = segments_for(entries)
-    repeated = count_grams(texts, with_pairs=True).filter("n > 1")
-    built = (words.unionByName(repeated).withColumn("segment", F.pmod("gram", F.lit(segments)).cast("int"))
+    built = (texts.select("text").mapInPandas(_count_entries(segments), "segment int, marks binary, n binary")
              .groupBy("segment").applyInPandas(_build_segment, "segment int, bits binary"))
     bits = stored = None
     if segments * SEGMENT_BITS > LARGEST_BROADCAST_BITS:
@@ -201,49 +231,49 @@ def train(texts: DataFrame) -> tuple[NgramModel, DataFrame]:
                       frequent["gram"].to_numpy(), frequent["n"].to_numpy()), words
 
 
-def _asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct n-grams of each group of texts."""
-    for batch in batches:
-        for group, rows in batch.groupby("text_group"):
-            words, starts = tokens(rows["text"])
-            grams = np.unique(np.concatenate([words, pairs(words, starts), [END]]))
-            yield pd.DataFrame({"text_group": group, "gram": grams.view(np.int64)})
+def distinct_grams(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of texts, and which of them each word, each pair and an end is."""
+    return np.unique(np.concatenate([words, pairs(words, starts), [END]]), return_inverse=True)
 
 
 def _answer(asked: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
-    """Counts of the n-grams that were sent to a segment of the filter."""
-    grams, where = np.unique(asked["gram"].to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.zeros(len(grams))
+    """The steps of the n-grams that groups of texts sent to a segment of the filter."""
+    marks = np.frombuffer(b"".join(asked["marks"]), np.uint32)
+    reached = np.zeros(len(marks), np.int16)
     if len(segment):
-        counts = read_counts(grams, np.frombuffer(segment["bits"].iloc[0], np.uint8), 1)
-    return asked[["text_group", "gram"]].assign(n=counts[where])
+        reached = steps_reached(marks, np.frombuffer(segment["bits"].iloc[0], np.uint8), np.zeros(len(marks), np.int64))
+    starts = np.concatenate([[0], np.cumsum(asked["marks"].str.len() // 4)]).astype(np.int64)
+    return asked[["text_group", "segment"]].assign(steps=_packed(reached, starts))
 
 
 def stored_filter_scores(texts: DataFrame, model: NgramModel) -> DataFrame:
     """``row, score`` of texts with a ``row`` number, from a filter kept in segments.
 
     Groups of neighbouring texts send their distinct n-grams to the segments and
-    get the counts back.
+    get the steps back in the same order.
     """
-    own = replace(model, stored=None)
-    shared = texts.sparkSession.sparkContext.broadcast(own)
-    texts = texts.select("row", "text", F.expr(f"row div {TEXTS_AT_ONCE}").alias("text_group"))
-    asked = (texts.select("text_group", "text").mapInPandas(_asked, "text_group long, gram long")
-             .withColumn("segment", F.pmod("gram", F.lit(model.segments)).cast("int")))
-    answers = (asked.groupBy("segment").cogroup(model.stored.groupBy("segment"))
-               .applyInPandas(_answer, "text_group long, gram long, n double"))
+    shared, segments = texts.sparkSession.sparkContext.broadcast(replace(model, stored=None)), model.segments
+    groups = texts.select(F.expr(f"row div {TEXTS_AT_ONCE}").alias("text_group"), "row", "text").groupBy("text_group")
 
-    def score(rows: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        counted = counted.sort_values("gram")
-        grams, counts = counted["gram"].to_numpy(), counted["n"].to_numpy()
+    def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        grams, _ = distinct_grams(*tokens(rows["text"]))
+        order, met, starts = by_segment(grams, segments)
+        return pd.DataFrame({"text_group": key[0], "segment": met, "marks": _packed(marks_of(grams[order]), starts)})
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         words, starts = tokens(rows["text"])
-        logs = shared.value.log_probabilities(
-            words, starts, lambda g: counts[np.searchsorted(grams, g.view(np.int64))])
+        grams, where = distinct_grams(words, starts)
+        counts = np.zeros(len(grams))
+        steps = b"".join(answers.sort_values("segment")["steps"])
+        counts[by_segment(grams, segments)[0]] = count_at(np.frombuffer(steps, np.int16))
+        logs = shared.value.log_probabilities(starts, where, counts)
         text = np.repeat(np.arange(len(rows)), np.diff(starts))
         return pd.DataFrame({"row": rows["row"], "score": np.bincount(text, logs, len(rows))})
 
-    return (texts.groupBy("text_group").cogroup(answers.groupBy("text_group"))
-            .applyInPandas(score, "row long, score double"))
+    asked = groups.applyInPandas(ask, "text_group long, segment int, marks binary")
+    answers = (asked.groupBy("segment").cogroup(model.stored.groupBy("segment"))
+               .applyInPandas(_answer, "text_group long, segment int, steps binary"))
+    return groups.cogroup(answers.groupBy("text_group")).applyInPandas(score, "row long, score double")
 
 
 def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFrame:
@@ -263,8 +293,10 @@ def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFra
         for rows in _slices(batches):
             grams, starts = tokens(rows["text"])
             text = np.repeat(np.arange(len(rows)), np.diff(starts))
-            score = None if in_segments else np.bincount(
-                text, own.log_probabilities(grams, starts, own.count), len(rows))
+            score = None
+            if not in_segments:
+                distinct, where = distinct_grams(grams, starts)
+                score = np.bincount(text, own.log_probabilities(starts, where, own.count(distinct)), len(rows))
             signed = grams.view(np.int64)
             place = np.minimum(np.searchsorted(own.frequent, signed), max(0, len(own.frequent) - 1))
             known = own.frequent[place] == signed if len(own.frequent) else np.zeros(len(signed), bool)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from activity_metrics.llm import ngram_model as M
@@ -66,6 +67,15 @@ def test_filter_counts(scored):
     assert (unseen > 0).mean() < 0.02
 
 
+def test_pairs_seen_once_are_counted(scored):
+    texts, model, _ = scored
+    words, starts = M.tokens([t for i, t in enumerate(texts) if i % 10])
+    grams, n = np.unique(M.pairs(words, starts), return_counts=True)
+    assert (n == 1).sum() > 100
+    found = model.count(grams[n == 1])
+    assert (found >= 1).all() and (found == 1).mean() > 0.98
+
+
 def test_filter_has_room_for_all_entries():
     for entries in (1, 10 ** 6, 10 ** 9, 10 ** 12):
         assert M.segments_for(entries) * M.SEGMENT_BITS >= M.BITS_PER_ENTRY * entries
