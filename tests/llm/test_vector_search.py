@@ -66,6 +66,17 @@ def test_neighbours_recall_and_scores(spark):
     assert [j for j, _ in found[50]][:2] == [51, 52]
 
 
+def test_neighbours_of_small_tables_are_complete(spark):
+    x = np.random.default_rng(4).normal(size=(6, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(20 + i, [1.0, float(i)]) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = _collected(nearest_neighbours(table, table))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    for i in range(6):
+        assert [j for j, _ in found[i]] == [j for _, j in sorted((-(unit[i] @ unit[j]), j) for j in range(6) if j != i)]
+    assert [j for j, _ in found[20]] == [21, 22]
+
+
 def test_empty_and_zero_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     zero = spark.createDataFrame([(0, [0.0, 0.0]), (50, [0.0, 1.0])], "vec_id long, embedding array<float>")
