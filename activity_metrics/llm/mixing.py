@@ -139,12 +139,11 @@ def mix_sources(docs: DataFrame, *, id_col: str = "doc_id", source_col: str = "s
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs`` in the order of their slots.
 
-    A document that is read several times has as many rows, and the last one of
-    a source ends where the source has given its target.
+    A document that is read several times has as many rows.  All are whole: a
+    source may exceed its target by a part of the last document taken from it.
     """
     parts = mix_sources(docs, keep_rows=True).filter("taken > 0")
-    text = F.when(F.col("taken") < F.col("size"), first_words(F.col("row.text"), F.col("taken"))).otherwise(F.col("row.text"))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    changed = {"n_chars": F.length("row.text").cast("long")}
     ordered = parts.repartitionByRange("slot", "source_id", "place").sortWithinPartitions("slot", "source_id", "place")
     return ordered.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 

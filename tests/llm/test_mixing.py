@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from activity_metrics.llm.mixing import first_words, mix_sources, word_count
+from activity_metrics.llm.mixing import first_words, mix_sources, mixed_documents, word_count
 
 SCHEMA = "doc_id long, text string, source string, size string, target string"
 
@@ -53,6 +53,16 @@ def test_mix_meets_targets(spark):
     assert sum(1 for p in parts if p["pass"] == 0) == len(_rows())
 
 
+def test_mixed_documents_are_whole(spark):
+    docs = spark.createDataFrame(_rows(), SCHEMA)
+    texts = {i: text for i, text, *_ in _rows()}
+    rows = mixed_documents(docs).collect()
+    taken = mix_sources(docs).filter("taken > 0")
+    assert taken.filter("taken < size").count() > 0
+    assert len(rows) == taken.count()
+    assert all(r["text"] == texts[r["doc_id"]] for r in rows)
+
+
 def test_same_mix_again_and_empty_table(spark):
     docs = spark.createDataFrame(_rows(), SCHEMA)
     once = lambda n: sorted(map(tuple, mix_sources(docs.repartition(n)).select("doc_id", "pass", "taken", "slot").fillna(-1).collect()))
