@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("page_views", "page_lookup", "fact_csv_lines", "rf_requests", "events", "part",
+TABLES = ("page_views", "page_lookup", "fact_csv_lines", "rf_requests", "events", "part", "documents", "benchmark",
           "orders", "lineitem")
 
 
