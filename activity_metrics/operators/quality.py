@@ -107,3 +107,17 @@ def quality_report(views: DataFrame, lookup: DataFrame) -> DataFrame:
         F.max_by(user, rank_key).alias("top_user_id"),
         F.max(F.when(user.isNotNull(), F.col("n"))).cast("long").alias("top_user_rows"),
     )
+
+
+def merged_views(parsed: DataFrame) -> DataFrame:
+    """Each page view once, with copies and re-deliveries merged.
+
+    Rows with the same user, event time and page are one view, NULLs alike.  The
+    file is that of the first arrival; of several, the first in binary order, so
+    the order of the input doesn't matter.  Copies are merged before the shuffle.
+    """
+    first = F.min(F.struct("ingest_ts", "source_file"))
+    merged = (parsed.where(F.col("event_ts").isNotNull()).groupBy("user_id", "event_ts", "web_pageid")
+              .agg(first.alias("first"), F.count("*").alias("deliveries")))
+    return merged.select("user_id", "event_ts", F.to_date("event_ts").alias("event_day"), "web_pageid",
+                         F.col("first.ingest_ts").alias("first_ingest"), F.col("first.source_file").alias("source_file"), "deliveries")

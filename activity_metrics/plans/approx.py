@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from activity_metrics.operators import activity as A
 from activity_metrics.operators import metrics as M
+from activity_metrics.operators import sketches as K
 from activity_metrics.operators import views as V
+from activity_metrics.operators.requests import parse_requests
 from activity_metrics.plans import sql as S
 from activity_metrics.plans.features import MAIN_REFERENCE, MAIN_TYPES
 from activity_metrics.sources import tables as T
+from activity_metrics.workspace import written
 
 # Relative standard deviation of the distinct-user sketch: three standard
 # deviations stay within 3% of the exact count.
@@ -107,3 +110,21 @@ def sample_users_by_type(spark: SparkSession, data_dir: str, fraction: float = 0
     h = F.pmod(F.xxhash64(F.col("page_type"), F.col("user_id"), F.lit(seed)), F.lit(buckets))
     return (typed.where(h < F.lit(int(round(fraction * buckets))))
             .select("page_type", "user_id", "event_day", F.col("page").alias("web_pageid")))
+
+
+def audience_ranges(requests: DataFrame, earliest: F.Column) -> DataFrame:
+    """The days that each window of the valid requests holds, per page type; none before ``earliest``."""
+    windows = (parse_requests(requests).where("valid")
+               .select("request_id", F.explode("page_types").alias("page_type"), "ref_date", "windows")
+               .select("request_id", "page_type", "ref_date", F.explode(F.col("windows").cast("array<long>")).alias("window_days")))
+    reference = F.unix_date("ref_date")
+    first = F.greatest(reference - F.col("window_days") + 1, F.coalesce(earliest, reference))
+    return windows.select("request_id", "page_type", "window_days", F.least(first, reference).cast("int").alias("first"),
+                          (reference - 1).alias("last"))
+
+
+def rf_request_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many users each request's windows hold, from stored daily summaries."""
+    summaries = written(K.user_summaries(_typed_all(spark, data_dir)), "user-summaries")
+    ranges = audience_ranges(T.read_table(spark, data_dir, "rf_requests"), summaries.agg(F.min("start")).scalar())
+    return K.users_in_ranges(summaries, ranges, ["request_id", "page_type", "window_days"])

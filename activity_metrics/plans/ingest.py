@@ -7,10 +7,13 @@ scan and always add up to the input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_metrics.operators import ingest as I
+from activity_metrics.operators import quality as Q
 from activity_metrics.operators import views as V
 from activity_metrics.plans import sql as S
 from activity_metrics.sources import tables as T
@@ -147,3 +150,37 @@ def read_quarantined_views(spark: SparkSession, path: str) -> DataFrame:
 
 PAGE_VIEWS_BY_DAY_SQL = "WITH " + S.VALID_VIEWS + """
 SELECT user_id, event_ts, event_day, web_pageid, source_file, ingest_ts FROM valid_views"""
+
+
+# --- the clean log: each view once --------------------------------------------
+
+CLEAN_VIEW_COLUMNS = ["user_id", "event_ts", "event_day", "web_pageid", "first_ingest", "source_file", "deliveries"]
+
+
+def deduplicated_page_views(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The clean view log, written partitioned by event day and read back."""
+    path = output_path or new_output_dir(spark, "clean_views")
+    merged = Q.merged_views(V.with_event_time(T.page_views(spark, data_dir)))
+    (merged.hint("rebalance", "event_day")
+     .write.mode("overwrite").partitionBy("event_day").parquet(path))
+    return spark.read.schema(merged.schema).parquet(path).select(*CLEAN_VIEW_COLUMNS)
+
+
+DEDUPLICATED_VIEWS_SQL = "WITH " + S.VALID_VIEWS + """
+SELECT user_id, event_ts, event_day, web_pageid, min(ingest_ts) AS first_ingest,
+       arg_min(source_file, (ingest_ts, source_file)) AS source_file, count(*) AS deliveries
+FROM valid_views GROUP BY user_id, event_ts, event_day, web_pageid"""
+
+
+# --- the view log stored by user ----------------------------------------------
+
+def store_by_user(views: DataFrame, path: str, parts: int) -> DataFrame:
+    """``views`` written in ``parts`` buckets by user and read back as a table.
+
+    Spark knows the buckets from the table's definition, which is kept in the
+    session's catalog under a name of its own.
+    """
+    table = f"views_by_user_{uuid.uuid4().hex}"
+    (views.repartition(parts, "user_id").write.bucketBy(parts, "user_id")
+     .option("path", path).saveAsTable(table, format="parquet"))
+    return views.sparkSession.table(table)

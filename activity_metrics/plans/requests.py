@@ -10,7 +10,8 @@ to the request's output path as CSV parts, and its long form
 ``(request_id, user_id, metric, value)`` to a results table partitioned by
 request.  A completion record is appended only after both writes, so a
 stopped batch can be restarted: completed requests are skipped and partial
-ones are redone, their partitions replaced rather than appended to.
+ones are redone, their partitions replaced rather than appended to.  The record
+also says what the request wrote, since a later one may replace the output.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import re
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -34,6 +35,7 @@ from activity_metrics.sinks.csv import write_csv_parts
 from activity_metrics.sources import tables as T
 from activity_metrics.workspace import committed, new_output_dir, path_exists
 
+DEFAULT_OUTPUT = "output"
 LONG_COLUMNS = ["request_id", "user_id", "metric", "value"]
 
 
@@ -80,14 +82,20 @@ def pending_requests(spark: SparkSession, data_dir: str, root: str) -> Iterator[
     return (r.asDict() for r in parsed.orderBy("request_id").toLocalIterator())
 
 
+def requested_output(request: dict) -> str:
+    """The output path that a request names; ``output`` if it names none."""
+    return DEFAULT_OUTPUT if request.get("output") is None else request["output"]
+
+
 def request_output_path(root: str, request: dict) -> str:
     """Where a request's wide table goes: its output path under ``<root>/outputs``.
 
     An absolute path or URI is taken as a path below that folder, so no request
-    can write elsewhere or over the batch's own tables.  A missing path, or one
-    that would leave the folder, becomes ``request-<id>``.
+    can write elsewhere or over the batch's own tables.  Without a path, the table
+    goes to ``output``; an empty one, or one that would leave the folder, becomes
+    ``request-<id>``.
     """
-    out = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", (request.get("output") or "").strip())
+    out = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "", requested_output(request).strip())
     norm = posixpath.normpath(out.lstrip("/"))
     if norm == "." or norm.split("/")[0] == "..":
         norm = f"request-{request['request_id']}"
@@ -142,9 +150,14 @@ def request_features(spark: SparkSession, data_dir: str, request: dict,
 
 
 def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
-                views_path: str | None = None) -> None:
-    """Compute one request, write its wide CSV table and its long-form partition."""
-    wide = request_features(spark, data_dir, request, views_path)
+                views_path: str | None = None) -> dict:
+    """Compute one request, write its wide CSV table and its long-form partition.
+
+    Returns how many part files and rows the table has, the rows as counted
+    while they were written.
+    """
+    counted = Observation()
+    wide = request_features(spark, data_dir, request, views_path).observe(counted, F.count(F.lit(1)).alias("rows"))
     out = request_output_path(root, request)
     write_csv_parts(wide, out)
     written = spark.read.schema(_wide_schema(request)).option("header", True).csv(out)
@@ -152,10 +165,13 @@ def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
     (long.select("user_id", "metric", "value", "request_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("request_id").parquet(f"{root}/_long"))
+    return {"part_files": len(written.inputFiles()), "rows": counted.get["rows"]}
 
 
-def _mark_done(spark: SparkSession, root: str, request_id: int) -> None:
-    marker = spark.createDataFrame([(request_id,)], "request_id long")
+def _mark_done(spark: SparkSession, root: str, request: dict, outcome: dict) -> None:
+    marker = spark.createDataFrame(
+        [(request["request_id"], requested_output(request), outcome["part_files"], outcome["rows"])],
+        "request_id long, output string, part_files long, rows long")
     marker.withColumn("completed_at", F.current_timestamp()).write.mode("append") \
         .parquet(f"{root}/_done")
 
@@ -173,8 +189,8 @@ def run_requests(spark: SparkSession, data_dir: str, root: str,
     ran = []
     for request in islice(pending_requests(spark, data_dir, root), max_requests):
         views_path = build_shared_views(spark, data_dir, f"{root}/_views")
-        run_request(spark, data_dir, request, root, views_path)
-        _mark_done(spark, root, request["request_id"])
+        outcome = run_request(spark, data_dir, request, root, views_path)
+        _mark_done(spark, root, request, outcome)
         ran.append(request["request_id"])
     return ran
 
@@ -195,3 +211,14 @@ def rf_all_requests(spark: SparkSession, data_dir: str, output_root: str | None
     run_requests(spark, data_dir, root)
     return read_results(spark, root)
 
+
+def rf_request_outputs(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run every valid request and report the output path, part files and rows of each.
+
+    Requests that share a path report what each of them wrote.
+    """
+    root = output_root or new_output_dir(spark, "requests")
+    run_requests(spark, data_dir, root)
+    if not path_exists(spark, f"{root}/_done"):
+        return spark.createDataFrame([], "request_id long, output string, part_files long, rows long")
+    return spark.read.parquet(f"{root}/_done").select("request_id", "output", "part_files", "rows")

@@ -221,7 +221,8 @@ def test_output_paths_stay_in_their_folder():
     assert path("/abs/x") == "/r/outputs/abs/x"
     assert path("s3://bucket/x") == "/r/outputs/bucket/x"
     assert path("_done") == "/r/outputs/_done"
-    assert path("../x") == path(None) == path(" ") == "/r/outputs/request-7"
+    assert path(None) == "/r/outputs/output"
+    assert path("../x") == path(" ") == "/r/outputs/request-7"
 
 
 def test_many_completed_requests_run_nothing(spark, sf_small, scratch):
