@@ -6,6 +6,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from activity_metrics.workspace import written
+
 # ASCII punctuation, digits and white space become spaces; letters are lowered.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -31,9 +33,11 @@ def bounded_sample(rows: DataFrame, id_col: str, class_col: str, per_class: int)
     """About ``per_class`` rows of each class, or all of a smaller one.
 
     A row stays when the hash of its id falls below its class's share, so the
-    same rows give the same sample and no class passes through one task.
+    same rows give the same sample and no class passes through one task.  The
+    sizes of the classes are written first: Spark then knows how short they are
+    and doesn't shuffle the rows to join them.
     """
-    counts = rows.groupBy(class_col).agg(F.count("*").alias("class_rows"))
+    counts = written(rows.groupBy(class_col).agg(F.count("*").alias("class_rows")), "class-sizes")
     chance = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
     return (rows.join(counts, class_col).filter(chance * F.col("class_rows") < per_class)
             .drop("class_rows"))

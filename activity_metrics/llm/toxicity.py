@@ -236,10 +236,16 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "tex
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label, without the fifth of the ids that is held out."""
-    known = labels.select("doc_id", "toxic").filter(F.col("toxic").isNotNull() & (fold("doc_id", 5) != 0))
-    return docs.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id")
+def labelled_documents(docs: DataFrame, labels: DataFrame, *, rows_per_class: int = 3000) -> DataFrame:
+    """Labelled texts to learn from, without the fifth of the ids that is held out.
+
+    About ``rows_per_class`` labels of each class are chosen before any text is
+    read, or all of a smaller class.  An id with both labels counts as toxic.
+    """
+    known = (labels.filter(F.col("toxic").isNotNull() & (fold("doc_id", 5) != 0))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    chosen = written(bounded_sample(known, "doc_id", "toxic", rows_per_class), "toxicity-labels")
+    return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-documents")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
