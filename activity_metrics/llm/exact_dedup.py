@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 
 from activity_metrics.sources.tables import table_path
 from activity_metrics.streaming.views import run_until_done, write_changes
-from activity_metrics.workspace import new_output_dir
+from activity_metrics.workspace import new_output_dir, written
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk.  Without preallocation, the many small stores of a wide cluster take only the room they need.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+# Only texts whose shortened digest is that of a repeated one travel to be compared.
+# There are at most so many short digests, so broadcasting them is safe at any size.
+SHORT_DIGESTS = 1 << 20
 
 
 def sha256(text: Column) -> Column:
@@ -54,13 +61,15 @@ def seen_contents(spark: SparkSession, path: str, state_dir: str, *, id_col: str
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(f"{folder}/{{{name}}}"))  # as a pattern, the path may also name a single file
     contents = _groups(_rows(stream, id_col, text_col, digest), "digest")
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         run_until_done(contents, lambda batch, number: write_changes(batch, number, f"{state_dir}/contents"),
                        f"{state_dir}/state", "update")
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # keepers and sizes only grow, so the latest entry is the largest
     return (spark.read.schema(contents.schema).parquet(f"{state_dir}/contents").groupBy("digest")
             .agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size")))
@@ -77,15 +86,19 @@ def exact_duplicates(spark: SparkSession, path: str, *, id_col: str = "doc_id",
     """
     seen = seen_contents(spark, path, state_dir or new_output_dir(spark, "exact-duplicates"),
                          id_col=id_col, text_col=text_col, digest=digest)
-    repeated = seen.filter("group_size > 1")
+    repeated = written(seen.filter("group_size > 1"), "repeated-contents")
     rows = _rows(spark.read.parquet(path), id_col, text_col, digest)
-    texts = _groups(rows.join(repeated.select("digest"), "digest", "left_semi"), "digest", "text")
-    clashing = texts.groupBy("digest").count().filter("count > 1").select("digest")
-
-    plain = rows.select("place", "digest").join(clashing, "digest", "left_anti").join(repeated, "digest", "left")
-    clashed = rows.join(clashing, "digest", "left_semi").join(texts, ["digest", "text"]).select(plain.columns)
+    short = F.pmod(F.xxhash64("digest"), F.lit(SHORT_DIGESTS)).alias("short")
+    hits = rows.withColumn("short", short).join(F.broadcast(repeated.select(short).distinct()), "short", "left_semi")
+    texts = _groups(hits, "digest", "text")
+    clashing = written(texts.groupBy("digest").count().filter("count > 1").select("digest"), "clashing-digests")
+
+    grouped = rows.select("place", "digest").join(repeated, "digest", "left")
+    if not clashing.isEmpty():
+        apart = rows.join(clashing, "digest", "left_semi").join(texts, ["digest", "text"])
+        grouped = grouped.join(clashing, "digest", "left_anti").unionByName(apart.select(grouped.columns))
     keeper = F.coalesce("keeper", "place")
-    return plain.unionByName(clashed).select(
+    return grouped.select(
         F.col("place.id").alias("doc_id"), keeper["id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), (keeper == F.col("place")).alias("kept"), "digest")
 
