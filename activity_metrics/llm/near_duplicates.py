@@ -9,9 +9,12 @@ segment at least is equal in both.  Texts of about the same size are joined on
 equal segments, and every pair found so is checked on the full sets.
 
 What is wanted are the groups of linked texts, so no list of all pairs is ever
-made: texts with the same set count once, texts that share segments are gathered
-into clusters, and a task that compares part of a cluster reports only links
-that join texts not joined yet.
+made.  Texts with the same set count once, and texts that share segments are
+gathered into clusters.  Within a cluster, longer sketches of whole sets are compared
+first.  They are a small part of the texts' size, and what they leave together is
+groups of texts that are about as alike as asked for.  Only these texts are then
+fetched and compared exactly.  A task that compares part of a cluster reports only
+links that join texts not joined yet.
 
 Segments are matched where they are computed as far as possible: of all texts
 that a task reads with the same segment, one goes on to meet those of other
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,6 +38,12 @@ from activity_metrics.workspace import written
 
 SEGMENT_SLOTS = 256
 CHECK_BITS = 1024
+# Sets of one cluster whose sketches a task compares with as many others, and bytes of sketches.
+SKETCH_TILE = 16_384
+SKETCH_TILE_BYTES = 32 << 20
+# Only texts whose shortened row number is that of a candidate travel to be compared.  There
+# are at most so many short numbers, so broadcasting them is safe at any size.
+SHORT_IDS = 1 << 20
 # Texts of one cluster, and shingles in them, that a task compares with as many others.
 TILE = 4096
 TILE_SHINGLES = 2_000_000
@@ -129,6 +138,19 @@ def _digest(shingles: np.ndarray, factor: np.uint64) -> int:
     return int(scrambled(shingles * factor).sum(dtype=np.uint64).view(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parity bits of a whole set, three to six for each shingle."""
+    bits = max(64, 1 << (3 * len(shingles) - 1).bit_length())
+    slots = (shingles >> np.uint64(20)) & np.uint64(bits - 1)
+    return np.packbits((np.bincount(slots.astype(np.int64), minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of equal length: the halves of longer ones are laid over each other."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), axis=0) for s in sketches])
+
+
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), TEXTS_AT_ONCE):
@@ -144,7 +166,8 @@ def _profile(words: int, percent: int):
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests,
                 "nodes": [band_nodes(len(s), d, bands) if len(s) else [] for s, d in zip(sets, digests)],
-                "check": [_digest(s, _FACTORS[61]) for s in sets]})
+                "check": [_digest(s, _FACTORS[61]) for s in sets],
+                "sketch": [sketch(s) if len(s) else None for s in sets]})
 
     return profile
 
@@ -194,6 +217,35 @@ def _meetings(words: int, percent: int):
     return meet
 
 
+def _compare_sketches(percent: int):
+    bands = SizeBands(percent)
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between sets of a tile whose sketches allow one; with two blocks, only those across."""
+        rows = rows.sort_values(["block", "first_id"])
+        ids, block, sizes = (rows[c].to_numpy() for c in ("first_id", "block", "n_shingles"))
+        sketches, group, links = folded(rows["sketch"].to_list()), np.arange(len(ids)), []
+        across = int(np.searchsorted(block, block[0], side="right")) if key[1] != key[2] else 0
+        for i in range(across or len(ids)):
+            start = max(i + 1, across)
+            differ = np.bitwise_count(sketches[start:] ^ sketches[i]).sum(axis=1)
+            for j in np.flatnonzero(differ <= bands.most_different(sizes[start:] + sizes[i])) + start:
+                if group[i] != group[j]:
+                    group[group == group[j]] = group[i]
+                    links.append((ids[i], ids[j]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _tiles(clusters: DataFrame, blocks: Column, id_col: str) -> DataFrame:
+    """Each row of a ``cluster`` once for every other block that its own ``block`` is compared with."""
+    sizes = clusters.groupBy("cluster").agg((1 + F.floor(blocks)).cast("int").alias("blocks"))
+    return (clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64(id_col), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "blocks"))
+
+
 def _compare(words: int, percent: int):
     bands = SizeBands(percent)
 
@@ -235,13 +287,13 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     profile = written(texts.mapInPandas(
-        _profile(words, percent), "doc_id long, n_shingles long, digest long, nodes array<long>, check long"), "shingles")
+        _profile(words, percent), "doc_id long, n_shingles long, digest long, nodes array<long>, check long, sketch binary"), "shingles")
 
     # texts with the same set: the smallest id stands for all
     same = ["digest", "check", "n_shingles"]
     usable = profile.filter("n_shingles > 0 and doc_id is not null")
     classes = written(usable.groupBy(same).agg(
-        F.min("doc_id").alias("first_id"), F.min("nodes").alias("nodes")), "shingle-classes")
+        F.min("doc_id").alias("first_id"), F.min("nodes").alias("nodes"), F.min("sketch").alias("sketch")), "shingle-classes")
     member = usable.select("doc_id", *same).join(classes, same)
 
     # sets that share a segment in a band belong to one cluster of that band
@@ -249,21 +301,22 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     meetings = (texts.filter("doc_id is not null").select("text")
                 .mapInPandas(_meetings(words, percent), "key long, node long")
                 .select(F.col("node").alias("a"), before.alias("b")).filter("a != b"))
-    clusters = (connected_components(meetings, "clusters")
-                .join(classes.select("first_id", "n_shingles", F.explode("nodes").alias("node")), "node")
-                .select("first_id", "component", "n_shingles"))
-    clusters = written(clusters, "clusters")
+    clusters = written(connected_components(meetings, "clusters")
+                       .join(classes.select("first_id", "n_shingles", "sketch", F.explode("nodes").alias("node")), "node")
+                       .select("first_id", F.col("component").alias("cluster"), "n_shingles", "sketch"), "clusters")
+    tiles = F.greatest((F.count("*") - 1) / SKETCH_TILE, F.sum(F.length("sketch")) / SKETCH_TILE_BYTES)
+    alike = (_tiles(clusters, tiles, "first_id").groupBy("cluster", "low", "high")
+             .applyInPandas(_compare_sketches(percent), "a long, b long"))
+
+    # sets that their sketches leave together are compared in full
+    likely = (connected_components(alike, "alike").join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node")
+              .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "n_shingles"))
     tiles = F.greatest((F.count("*") - 1) / TILE, F.sum("n_shingles") / TILE_SHINGLES)
-    sizes = clusters.groupBy("component").agg((1 + F.floor(tiles)).cast("int").alias("blocks"))
-    candidates = written(clusters.join(sizes, "component").select(
-        F.col("first_id").alias("doc_id"), F.col("component").alias("cluster"), "blocks").distinct(), "candidates")
-
-    # each pair of blocks of a cluster is compared in one task
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    tiled = (texts.join(candidates, "doc_id")
-             .withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    links = (tiled.select("doc_id", "cluster", "block", "low", "high", "text")
+    candidates = written(_tiles(likely, tiles, "doc_id").drop("n_shingles"), "candidates")
+    short = F.pmod(F.xxhash64("doc_id"), F.lit(SHORT_IDS)).alias("short")
+    fetched = (texts.withColumn("short", short)
+               .join(F.broadcast(candidates.select(short).distinct()), "short", "left_semi").drop("short"))
+    links = (fetched.join(candidates, "doc_id").select("doc_id", "cluster", "block", "low", "high", "text")
              .groupBy("cluster", "low", "high").applyInPandas(_compare(words, percent), "a long, b long"))
 
     # an id with several texts links them

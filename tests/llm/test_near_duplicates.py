@@ -56,6 +56,7 @@ def _rows(seed):
 @pytest.mark.parametrize("words,percent,tile", [(3, 90, 512), (5, 80, 4)])
 def test_groups_match_all_pairs(spark, monkeypatch, words, percent, tile):
     monkeypatch.setattr(N, "TILE", tile)
+    monkeypatch.setattr(N, "SKETCH_TILE", tile)
     rows = _rows(words)
     docs = spark.createDataFrame([(i, t, 1, "clash") for i, t in rows],
                                  "doc_id long, text string, keys int, component_id string").repartition(4)
