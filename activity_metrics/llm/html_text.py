@@ -7,6 +7,10 @@ lies in a content element.  Messages passed from the leaves to the root and back
 (sum-product) give each element's exact probability, and the text of content
 elements is kept.
 
+Menus, forms, asides, comments, notices and the like are known by their tags and common
+class names, also by names that no training page has.  They can't be content, nor can
+what lies in them.
+
 The model is fitted on pages that mark up their article; a share of the training
 pages is read with that markup hidden, so that pages without it work too.
 """
@@ -33,6 +37,7 @@ ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 NAME = re.compile(r"[a-z]+")
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>", re.I) for tag in RAW}
 # Elements whose text is a block of its own; all others run on within a block.
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -45,8 +50,12 @@ CLOSES = {
 ARTICLE = frozenset(("article", "main"))
 NOT_CONTENT = frozenset("nav header footer aside form script style noscript template iframe svg button select head title".split())
 NOT_CONTENT_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb comment comments cookie footer header menu nav navbar newsletter notice "
-    "popup promo related share sidebar social sponsor subscribe widget".split())
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus "
+    "footer header login menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted "
+    "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe teaser "
+    "toolbar widget".split())
+# Log-odds of an element that can't be content.
+IMPOSSIBLE = -1000.0
 
 
 @dataclass
@@ -66,22 +75,17 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
 
     Unclosed and wrongly nested elements are closed where browsers close them in
     the common cases: a block ends an open paragraph, an item ends the item
-    before it, and an end tag without a start is ignored.
+    before it, and an end tag without a start is ignored.  What scripts and the like
+    hold is passed over up to their own end tag, or to the end of the page.
     """
-    nodes, stack, texts, block = [Node("html", -1)], [0], [], 0
-    skip: str | None = None
-    for token in TOKEN.finditer(page):
-        tag = token[2]
+    nodes, stack, texts, block, at = [Node("html", -1)], [0], [], 0, 0
+    while token := TOKEN.match(page, at):
+        at, tag = token.end(), token[2]
         if tag is None:
-            raw = token[0]
-            if skip is None and not raw.startswith(("<!", "<?")):
-                texts.append((stack[-1], block, raw))
+            if not token[0].startswith(("<!", "<?")):
+                texts.append((stack[-1], block, token[0]))
             continue
         tag, closing = tag.lower(), bool(token[1])
-        if skip is not None:
-            if closing and tag == skip:
-                skip = None
-            continue
         if tag in BLOCKS:
             block += 1
         if tag == "br" and not closing:
@@ -93,7 +97,9 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
                     break
             continue
         if tag in RAW:
-            skip = tag
+            if not (tag == "svg" and token[0].endswith("/>")):
+                end = RAW_ENDS[tag].search(page, at)
+                at = end.end() if end else len(page)
             continue
         if tag in EMPTY or tag == "html":
             continue
@@ -130,13 +136,32 @@ def features(node: Node, hidden: bool = False) -> list[str]:
     return [f"tag {tag}", f"size {size}", f"links {links}", *(f"name {n}" for n in set(node.names))]
 
 
+def excluded(nodes: list[Node]) -> list[bool]:
+    """Which elements can't be content, by their tag or names or those of an element around them.
+
+    Names often stand on wrappers of the whole page ("with-sidebar"), and some pages
+    lie in a form.  Such an element isn't excluded if it holds the page's article
+    or, on pages without article markup, most of the text.
+    """
+    by_name = [n.tag != "body" and not NOT_CONTENT_NAMES.isdisjoint(n.names) for n in nodes]
+    holds = [n.tag in ARTICLE and not named for n, named in zip(nodes, by_name)]
+    marked = any(holds)
+    for i in range(len(nodes) - 1, 0, -1):
+        holds[nodes[i].parent] |= holds[i]
+    out: list[bool] = []
+    for node, named, article in zip(nodes, by_name, holds):
+        wraps = article if marked else 2 * node.characters > nodes[0].characters
+        own = node.tag in NOT_CONTENT and node.tag != "form" or (named or node.tag == "form") and not wraps
+        out.append(own or node.parent >= 0 and out[node.parent])
+    return out
+
+
 def marked_content(nodes: list[Node]) -> list[bool] | None:
     """Which elements are content by the page's own markup, or None without any."""
     if not any(n.tag in ARTICLE for n in nodes):
         return None
     inside: list[bool] = []
-    for node in nodes:
-        out = node.tag in NOT_CONTENT or not NOT_CONTENT_NAMES.isdisjoint(node.names)
+    for node, out in zip(nodes, excluded(nodes)):
         above = node.parent >= 0 and inside[node.parent]
         inside.append(not out and (above or node.tag in ARTICLE))
     return inside
@@ -152,7 +177,7 @@ class PageModel:
 
     def marginals(self, nodes: list[Node]) -> np.ndarray:
         """Each element's probability of being content, by sum-product."""
-        own = [sum(self.odds.get(f, 0.0) for f in features(n)) for n in nodes]
+        own = [IMPOSSIBLE if out else sum(self.odds.get(f, 0.0) for f in features(n)) for n, out in zip(nodes, excluded(nodes))]
         own[0] += self.root
         e00, e01, e10, e11 = self.edges.ravel().tolist()
         both = lambda a, b: max(a, b) + math.log1p(math.exp(-abs(a - b)))
@@ -220,7 +245,9 @@ def main_text(page: str | None, model: PageModel) -> str:
 def extract_text(pages: DataFrame, model: PageModel, *, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``page_id, url, text, n_chars``: the main text of every row's whole page.
 
-    Null and empty pages, and pages without content, have an empty text.
+    Null and empty pages, and pages without content, have an empty text.  Repeated
+    rows are read each on their own.  Besides the id and the page, ``url`` is needed;
+    other columns don't matter.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 

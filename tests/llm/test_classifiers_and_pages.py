@@ -80,6 +80,26 @@ def test_pages(spark):
     assert found[900]["text"] == found[901]["text"] == found[903]["text"] == ""
 
 
+PARTS = """<html><head><script>for(var i=0;i<n;i++){if(a<b)document.write("<p>no</p>")}</script><style>a<b{}</style></head>
+<body class="page with-sidebar"><form id="all"><div class="cookie-consent"><p>This site uses cookies, please accept them all now.</p></div>
+<{main} class="story"><header><h1>Above</h1><p>By a writer</p></header><p>The article has a first paragraph of some length.</p>
+<script>if (x <y) { z("</p>") }</script><aside><p>Something else that is worth reading today.</p></aside>
+<p>And it has a second one, which is as long as the first.</p><p>A third paragraph ends the article about nothing.</p>
+<form action="/s"><p>Leave your address here for more news.</p></form></{main}>
+<section id="comments"><div class="item"><p>A reader says that all of this is wrong, and says so at length.</p><p>And once more.</p></div></section>
+<div class="right sidebar"><p>Old stories of the last year and the years before.</p></div></form></body></html>"""
+
+
+def test_parts_with_unknown_names_are_left_out(spark):
+    rows = [(i, "u", PAGE.replace("{i}", str(i)).replace("{main}", "article")) for i in range(200)]
+    model = html_text.learn_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    expected = ("The article has a first paragraph of some length.\nAnd it has a second one, which is as long as the first.\n"
+                "A third paragraph ends the article about nothing.")
+    for main in ("article", "main", "div"):
+        assert html_text.main_text(PARTS.replace("{main}", main), model) == expected
+    assert html_text.main_text("<script>a<b</script><svg/><article><p>Some words of an article.</p></article>", model) == "Some words of an article."
+
+
 def test_marginals_are_exact():
     """Sum-product against the sum over all states of a small tree."""
     import itertools
@@ -103,13 +123,13 @@ def test_document_stages(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     text = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([
-        (3, text, "en", "a", 1), (2, text, "en", "b", 1), (2, text, "en", "b", 1), (4, f"{text} a@b.example", None, None, None),
+        (3, text, "en", "a", 1), (2, text, "en", "b", 1), (2, text, "en", "b", 1), (4, "mail me at a@b.example", None, None, None),
         (5, None, None, "a", None), (None, "x", None, "a", 1)], schema)
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [2, 4, 5, None]
     clean = {r["doc_id"]: r for r in without_personal_data(docs).collect()}
-    assert clean[4]["text"] == f"{text} [EMAIL]" and clean[4]["n_chars"] == len(clean[4]["text"])
+    assert clean[4]["text"] == "mail me at [EMAIL]" and clean[4]["n_chars"] == len(clean[4]["text"])
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.filter("text is null").count() == 0
     words = mixed.select(F.sum(F.size(F.split("text", " ")))).first()[0]
