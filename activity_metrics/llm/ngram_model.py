@@ -1,11 +1,14 @@
 """Score text with an n-gram model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs are taken over all training texts.  The filter
-holds no counts: an n-gram is entered once for every step of a logarithmic scale
-that its count reaches, and its count is read back by probing upwards for the
-first step that isn't there.  The filter grows with its entries, so its answers are
-as good for a large corpus as for a small one.  It is broadcast while it is small;
-a larger one stays in segments, to which the n-grams of the texts are sent.
+Counts of words and word pairs are taken over all training texts.  Words keep
+their exact counts.  Pairs go into a filter that holds no counts: a pair is entered
+once for every step of a logarithmic scale that its count reaches, and its count is
+read back by probing upwards for the first step that isn't there.
+
+The filter of the frequent pairs has a bounded size and is broadcast to the
+workers.  The filter of all pairs grows with the corpus and stays in segments, and
+so do the exact counts of rare words.  Slices of texts send what the broadcast part
+doesn't hold to the segments, each n-gram once, and get the counts back.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +30,18 @@ from activity_metrics.sources.tables import read_table
 from activity_metrics.workspace import written
 
 # The filter is built in segments of this many bits, one task each.
-SEGMENT_BITS = 1 << 21
+SEGMENT_BITS = 1 << 24
 PROBES = 4
 # With four probes, an absent entry seems to be there in about 0.7 % of all cases.
 BITS_PER_ENTRY = 12
-# Every Python worker holds a filter that is broadcast; larger ones aren't.
-LARGEST_BROADCAST_BITS = 1 << 30
 # The end of a text, counted as a word.
 END = np.uint64(0x5851F42D4C957F2D)
-# Words at least this frequent are broadcast with their exact counts: there can
-# be at most as many of them as this number says.
-FREQUENT_WORDS = 1_000_000
+# Words and pairs at least this frequent are broadcast: there can be at most as
+# many of either as this number says.
+FREQUENT = 1_000_000
 PAIR_WEIGHT = 0.2
-TEXTS_AT_ONCE = 512
+# Neighbouring texts are worked on together up to this size; a longer text is one slice.
+SLICE_BYTES = 6_000_000
 
 
 def count_steps() -> np.ndarray:
@@ -65,15 +69,21 @@ def pairs(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return scrambled(before * np.uint64(0xD6E8FEB86659FD93) + words)
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def slice_starts(sizes: np.ndarray) -> list[int]:
+    """Where slices of neighbouring texts with these sizes begin, and the end of the last."""
+    return np.append(np.unique(np.cumsum(sizes) // SLICE_BYTES, return_index=True)[1], len(sizes)).tolist()
+
+
+def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
     for batch in batches:
-        for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.iloc[start:start + TEXTS_AT_ONCE]
+        starts = slice_starts(batch["text"].str.len().fillna(0).to_numpy(np.int64)) if len(batch) else []
+        for a, b in zip(starts[:-1], starts[1:]):
+            yield batch["text"].iloc[a:b]
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [tokens(rows["text"])[0] for rows in _slices([batch])]
+        found = [tokens(texts)[0] for texts in _texts([batch])]
         if found:
             words, n = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"gram": words.view(np.int64), "n": n})
@@ -99,23 +109,37 @@ def _packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
     return [values[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
 
 
-def _count_entries(segments: int):
-    """Counts of words and pairs in parts of the texts, in one row for each segment."""
+def _blocks(grams: np.ndarray, segments: int, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each segment of the n-grams, with their values in these columns."""
+    order, met, starts = by_segment(grams, segments)
+    return pd.DataFrame({"segment": met} | {name: _packed(values[order], starts) for name, values in columns.items()})
+
+
+def _count_pairs(segments: int):
+    """Counts of word pairs in parts of the texts, in one row for each segment."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for rows in _slices([batch]):
-                words, starts = tokens(rows["text"])
-                found += [words, pairs(words, starts)]
+            found = [pairs(*tokens(texts)) for texts in _texts([batch])]
             if found:
                 grams, n = np.unique(np.concatenate(found), return_counts=True)
-                order, met, starts = by_segment(grams, segments)
-                yield pd.DataFrame({"segment": met, "marks": _packed(marks_of(grams[order]), starts), "n": _packed(n[order], starts)})
+                yield _blocks(grams, segments, marks=marks_of(grams), n=n.astype(np.int32))
 
     return count
 
 
+def _pack_words(segments: int):
+    """Exact word counts in one row for each segment."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                words = batch["gram"].to_numpy(np.int64).view(np.uint64)
+                yield _blocks(words, segments, words=words, n=batch["n"].to_numpy(np.int64)).assign(bits=None)
+
+    return pack
+
+
 def _bits(marks: np.ndarray, step: int) -> np.ndarray:
     """Bit positions, within its segment, of each n-gram's entry for a step: a row per probe."""
     seed = scrambled(marks + np.uint64((step + 1) * 0x2545F4914F6CDD1D & 0xFFFFFFFFFFFFFFFF))
@@ -123,15 +147,26 @@ def _bits(marks: np.ndarray, step: int) -> np.ndarray:
     return np.stack([(seed + second * np.uint64(i)) & np.uint64(SEGMENT_BITS - 1) for i in range(PROBES)]).astype(np.int64)
 
 
-def _build_segment(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """A segment of the filter from partial counts of all its n-grams."""
-    marks, where = np.unique(np.frombuffer(b"".join(rows["marks"]), np.uint32), return_inverse=True)
-    counts = np.bincount(where, np.frombuffer(b"".join(rows["n"]), np.int64))
-    reached = np.searchsorted(STEPS, counts, side="right")
+def filter_segment(marks: np.ndarray, reached: np.ndarray) -> bytes:
+    """A segment of the filter that holds n-grams with the steps that they reach."""
     bits = np.zeros(SEGMENT_BITS, np.uint8)
-    for step in range(int(reached.max())):
+    for step in range(int(reached.max(initial=0))):
         bits[_bits(marks[reached > step], step).ravel()] = 1
-    return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits).tobytes()]})
+    return np.packbits(bits).tobytes()
+
+
+def _build_segment(least: int):
+    """A segment of the filter from partial counts of all its pairs, and its pairs with ``least`` occurrences."""
+
+    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        marks, where = np.unique(np.frombuffer(b"".join(rows["marks"]), np.uint32), return_inverse=True)
+        counts = np.bincount(where, np.frombuffer(b"".join(rows["n"]), np.int32))
+        reached = np.searchsorted(STEPS, counts, side="right").astype(np.int16)
+        often = counts >= least
+        return pd.DataFrame({"segment": [key[0]], "bits": [filter_segment(marks, reached)],
+                             "marks": [marks[often].tobytes()], "steps": [reached[often].tobytes()]})
+
+    return build
 
 
 def segments_for(entries: int) -> int:
@@ -160,176 +195,198 @@ def count_at(reached: np.ndarray) -> np.ndarray:
     return np.where(reached > 0, (STEPS[np.maximum(reached - 1, 0)] + above - 1) / 2, 0.0)
 
 
+def pair_keys(segment: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """A hash of each pair from its segment and its mark there."""
+    return scrambled((segment.astype(np.uint64) << np.uint64(32)) | marks)
+
+
 @dataclass
 class NgramModel:
-    """The filter, totals of the training texts, and exact counts of frequent words.
+    """Totals of the training texts, what is broadcast of their n-grams, and the rest.
 
-    A filter too large to broadcast is a table of segments, ``stored``, instead of
-    the array ``filter``.
+    ``words`` and ``word_counts`` are the frequent words, ``filter`` holds the pairs
+    that occur ``least`` times or more.  ``stored`` has the filter of all pairs and
+    the exact counts of the other words, by segment.
     """
 
-    filter: np.ndarray | None
     stored: DataFrame | None
     segments: int
     total: int
     distinct: int
     once: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-
-    def count(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate counts from the filter."""
-        begins = grams.view(np.int64) % self.segments * SEGMENT_BITS
-        return count_at(steps_reached(marks_of(grams), self.filter, begins))
-
-    def log_probabilities(self, starts: np.ndarray, where: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it.
-
-        ``counts`` are those of the texts' distinct n-grams, and ``where`` tells
-        which of them the tokens are.  Seen words share what the words seen once
-        leave over; unseen ones share the rest as if there were as many as seen
-        ones.  A word pair's own frequency has a fixed weight beside the single
-        word's.
+    words: np.ndarray
+    word_counts: np.ndarray
+    filter: np.ndarray
+    least: int
+
+    def frequent_words(self, words: np.ndarray) -> np.ndarray:
+        """Exact counts of frequent words, 0 for others."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        signed = words.view(np.int64)
+        place = np.minimum(np.searchsorted(self.words, signed), len(self.words) - 1)
+        return np.where(self.words[place] == signed, self.word_counts[place], 0)
+
+    def frequent_pairs(self, grams: np.ndarray) -> np.ndarray:
+        """Approximate counts of frequent pairs from the broadcast filter, 0 for others."""
+        keys = pair_keys(grams.view(np.int64) % self.segments, marks_of(grams))
+        begins = keys.view(np.int64) % (len(self.filter) * 8 // SEGMENT_BITS) * SEGMENT_BITS
+        reached = steps_reached(marks_of(keys), self.filter, begins)
+        return np.where(reached >= np.searchsorted(STEPS, self.least, side="right"), count_at(reached), 0)
+
+    def log_probabilities(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """log10 of tokens' probabilities from the counts of each, of the one before it, and of both.
+
+        Seen words share what the words seen once leave over; unseen ones share the
+        rest as if there were as many as seen ones.  A word pair's own frequency has
+        a fixed weight beside the single word's.
         """
-        word, pair, end = where[:len(where) // 2], where[len(where) // 2:-1], where[-1]
         if not self.total:
             return np.zeros(len(word))
         new = max(self.once, 1) / (self.total + 1)
-        single = np.where(counts > 0, (1 - new) * np.minimum(counts / self.total, 1), new / (self.distinct + 1))
-        before = np.concatenate([[end], word[:-1]])
-        before[starts[:-1]] = end
-        after = counts[pair] / np.maximum(counts[before], 1)
-        return np.log10((1 - PAIR_WEIGHT) * single[word] + PAIR_WEIGHT * np.minimum(after, 1))
+        single = np.where(word > 0, (1 - new) * word / self.total, new / (self.distinct + 1))
+        return np.log10((1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * np.minimum(pair / np.maximum(before, 1), 1))
+
+
+def broadcast_filter(keys: np.ndarray, reached: np.ndarray) -> np.ndarray:
+    """The filter of the frequent pairs, all segments in a row."""
+    segments = segments_for(int(reached.sum(dtype=np.int64)))
+    own = keys.view(np.int64) % segments
+    return np.frombuffer(b"".join(filter_segment(marks_of(keys[own == i]), reached[own == i]) for i in range(segments)), np.uint8)
 
 
-def train(texts: DataFrame) -> tuple[NgramModel, DataFrame]:
-    """The model of all rows' ``text``, and the exact count of every word.
+def train(texts: DataFrame) -> NgramModel:
+    """The model of all rows' ``text``.
 
-    Null texts count as empty ones; each text counts one end.
+    Null texts count as empty ones; each text counts one end.  Repeated rows count
+    as often as they occur, and other columns are left alone.
     """
     words = written(texts.select("text").mapInPandas(_count_words, "gram long, n long")
                     .groupBy("gram").agg(F.sum("n").alias("n")), "word-counts")
     sizes = words.groupBy("n").agg(F.count("*").alias("grams")).toPandas().astype("int64")
     total, distinct = int((sizes["n"] * sizes["grams"]).sum()), int(sizes["grams"].sum())
     once = int(sizes.loc[sizes["n"] == 1, "grams"].sum())
-    frequent = words.filter(F.col("n") * FREQUENT_WORDS >= total).toPandas().sort_values("gram")
-    # an n-gram has at most as many entries as occurrences, and there are as many
-    # pairs as words
-    entries = int((np.searchsorted(STEPS, sizes["n"], side="right") * sizes["grams"]).sum()) + total
-    segments = segments_for(entries)
-    built = (texts.select("text").mapInPandas(_count_entries(segments), "segment int, marks binary, n binary")
-             .groupBy("segment").applyInPandas(_build_segment, "segment int, bits binary"))
-    bits = stored = None
-    if segments * SEGMENT_BITS > LARGEST_BROADCAST_BITS:
-        stored = written(built, "ngram-filter")
-    else:
-        width = SEGMENT_BITS // 8
-        bits = np.zeros(segments * width, np.uint8)
-        for row in built.toLocalIterator():
-            bits[row["segment"] * width:(row["segment"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
-    return NgramModel(bits, stored, segments, total, distinct, once,
-                      frequent["gram"].to_numpy(), frequent["n"].to_numpy()), words
-
-
-def distinct_grams(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of texts, and which of them each word, each pair and an end is."""
-    return np.unique(np.concatenate([words, pairs(words, starts), [END]]), return_inverse=True)
-
-
-def _answer(asked: pd.DataFrame, segment: pd.DataFrame) -> pd.DataFrame:
-    """The steps of the n-grams that groups of texts sent to a segment of the filter."""
-    marks = np.frombuffer(b"".join(asked["marks"]), np.uint32)
-    reached = np.zeros(len(marks), np.int16)
-    if len(segment):
-        reached = steps_reached(marks, np.frombuffer(segment["bits"].iloc[0], np.uint8), np.zeros(len(marks), np.int64))
-    starts = np.concatenate([[0], np.cumsum(asked["marks"].str.len() // 4)]).astype(np.int64)
-    return asked[["text_group", "segment"]].assign(steps=_packed(reached, starts))
-
-
-def stored_filter_scores(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """``row, score`` of texts with a ``row`` number, from a filter kept in segments.
-
-    Groups of neighbouring texts send their distinct n-grams to the segments and
-    get the steps back in the same order.
-    """
-    shared, segments = texts.sparkSession.sparkContext.broadcast(replace(model, stored=None)), model.segments
-    groups = texts.select(F.expr(f"row div {TEXTS_AT_ONCE}").alias("text_group"), "row", "text").groupBy("text_group")
+    least = max(1, -(-total // FREQUENT))
+    frequent = words.filter(F.col("n") >= least).toPandas().sort_values("gram")
+    # there are as many pairs as words, and a pair has at most as many entries as occurrences
+    segments = segments_for(total)
+    built = written(texts.select("text").mapInPandas(_count_pairs(segments), "segment int, marks binary, n binary").groupBy("segment")
+                    .applyInPandas(_build_segment(least), "segment int, bits binary, marks binary, steps binary"), "ngram-filter")
+    often = built.filter(F.length("marks") > 0).select("segment", "marks", "steps").toPandas()
+    keys = pair_keys(np.repeat(often["segment"].to_numpy(np.int64), often["marks"].str.len().to_numpy(np.int64) // 4),
+                     np.frombuffer(b"".join(often["marks"]), np.uint32))
+    rare = words.filter(F.col("n") < least).mapInPandas(_pack_words(segments), "segment int, bits binary, words binary, n binary")
+    stored = rare.unionByName(built.select("segment", "bits"), allowMissingColumns=True)
+    return NgramModel(stored, segments, total, distinct, once, frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
+                      broadcast_filter(keys, np.frombuffer(b"".join(often["steps"]), np.int16)), least)
+
+
+class Slice:
+    """The n-grams of some texts, with the counts that the broadcast part of a model knows."""
+
+    def __init__(self, texts: pd.Series, model: NgramModel) -> None:
+        tokens_, self.starts = tokens(texts)
+        self.words, self.word = np.unique(tokens_, return_inverse=True)
+        self.pairs, self.pair = np.unique(pairs(tokens_, self.starts), return_inverse=True)
+        self.word_counts, self.pair_counts = model.frequent_words(self.words), model.frequent_pairs(self.pairs)
+        self.rare_words, self.rare_pairs = np.flatnonzero(self.word_counts == 0), np.flatnonzero(self.pair_counts == 0)
+
+    def questions(self, segments: int) -> pd.DataFrame:
+        """The n-grams to look up, in one row for each segment and kind."""
+        words, grams = self.words[self.rare_words], self.pairs[self.rare_pairs]
+        return pd.concat([_blocks(words, segments, asked=words).assign(pair=False),
+                          _blocks(grams, segments, asked=marks_of(grams)).assign(pair=True)])
+
+    def learn(self, answers: pd.DataFrame, segments: int) -> None:
+        """Fill in the counts that came back for the questions."""
+        answers = answers.sort_values("segment")
+        words, steps = (np.frombuffer(b"".join(answers.loc[answers["pair"] == pair, "found"]), kind)
+                        for pair, kind in ((False, np.int64), (True, np.int16)))
+        self.word_counts[self.rare_words[by_segment(self.words[self.rare_words], segments)[0]]] = words
+        self.pair_counts[self.rare_pairs[by_segment(self.pairs[self.rare_pairs], segments)[0]]] = count_at(steps)
+
+    def before(self) -> np.ndarray:
+        """Count of the token before each one; a text begins after an end."""
+        counts = self.word_counts[self.word]
+        before = np.concatenate([[0], counts[:-1]])
+        before[self.starts[:-1]] = self.word_counts[np.searchsorted(self.words, END)]
+        return before
+
+
+def _answer(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+    """Exact counts of words and filter steps of pairs that slices of texts sent to a segment."""
+    bits = stored["bits"].dropna()
+    known = stored[stored["words"].notna()]
+    words, n = (np.frombuffer(b"".join(known[c]), np.int64) for c in ("words", "n"))
+    order = np.argsort(words)
+    words, n = np.append(words[order], 0), np.append(n[order], 0)
+
+    def found(row: tuple) -> bytes:
+        if row.pair:
+            marks = np.frombuffer(row.asked, np.uint32)
+            if bits.empty:
+                return np.zeros(len(marks), np.int16).tobytes()
+            return steps_reached(marks, np.frombuffer(bits.iloc[0], np.uint8), np.zeros(len(marks), np.int64)).tobytes()
+        grams = np.frombuffer(row.asked, np.int64)
+        place = np.searchsorted(words[:-1], grams)
+        return np.where(words[place] == grams, n[place], 0).tobytes()
+
+    return asked[["text_slice", "segment", "pair"]].assign(found=[found(row) for row in asked.itertuples()])
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of neighbouring rows, compressed, each in one row with a number of its own."""
+    at = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        starts = slice_starts(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)) if len(batch) else []
+        for a, b in zip(starts[:-1], starts[1:]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch.slice(a, b - a))
+            yield pa.RecordBatch.from_pydict({"text_slice": pa.array([at], pa.int64()), "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+            at += 1
 
-    def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams, _ = distinct_grams(*tokens(rows["text"]))
-        order, met, starts = by_segment(grams, segments)
-        return pd.DataFrame({"text_group": key[0], "segment": met, "marks": _packed(marks_of(grams[order]), starts)})
 
-    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        words, starts = tokens(rows["text"])
-        grams, where = distinct_grams(words, starts)
-        counts = np.zeros(len(grams))
-        steps = b"".join(answers.sort_values("segment")["steps"])
-        counts[by_segment(grams, segments)[0]] = count_at(np.frombuffer(steps, np.int16))
-        logs = shared.value.log_probabilities(starts, where, counts)
-        text = np.repeat(np.arange(len(rows)), np.diff(starts))
-        return pd.DataFrame({"row": rows["row"], "score": np.bincount(text, logs, len(rows))})
-
-    asked = groups.applyInPandas(ask, "text_group long, segment int, marks binary")
-    answers = (asked.groupBy("segment").cogroup(model.stored.groupBy("segment"))
-               .applyInPandas(_answer, "text_group long, segment int, steps binary"))
-    return groups.cogroup(answers.groupBy("text_group")).applyInPandas(score, "row long, score double")
-
-
-def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every row.
 
     ``base_score`` is the exact single-word log10 probability with 0.1 added to
-    every count; ``score`` is the model's.  Frequent words are looked up in the
-    task; the others, none of which can be a hot key, are joined with the exact
-    counts.  Null and empty texts consist of an end alone.
+    every count; ``score`` is the model's.  Null and empty texts consist of an end
+    alone.  Repeated rows are scored each, and other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
-    in_segments = model.stored is not None
-    scale = 0.1 * (model.distinct + 1) + model.total
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, at = shared.value, TaskContext.get().partitionId() << 33
-        for rows in _slices(batches):
-            grams, starts = tokens(rows["text"])
-            text = np.repeat(np.arange(len(rows)), np.diff(starts))
-            score = None
-            if not in_segments:
-                distinct, where = distinct_grams(grams, starts)
-                score = np.bincount(text, own.log_probabilities(starts, where, own.count(distinct)), len(rows))
-            signed = grams.view(np.int64)
-            place = np.minimum(np.searchsorted(own.frequent, signed), max(0, len(own.frequent) - 1))
-            known = own.frequent[place] == signed if len(own.frequent) else np.zeros(len(signed), bool)
-            logs = np.log10((own.frequent_counts[place[known]] + 0.1) / scale) if known.any() else np.zeros(0)
-            yield pd.DataFrame({
-                "row": at + np.arange(len(rows)), "doc_id": rows["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None),
-                "gram": None, "n_tokens": np.diff(starts), "n_known": np.bincount(text[known], minlength=len(rows)),
-                "base_score": np.bincount(text[known], logs, len(rows)), "score": score,
-                "text": rows["text"].to_numpy() if in_segments else None})
-            rare = pd.DataFrame({"row": at + text[~known], "gram": signed[~known]})
-            yield rare.assign(doc_id=None, n_tokens=None, n_known=None, base_score=None, score=None, text=None)
-            at += len(rows)
-
-    schema = "row long, doc_id long, gram long, n_tokens long, n_known long, base_score double, score double, text string"
-    found = written(docs.select("doc_id", "text").mapInPandas(read, schema), "scored-texts")
-    exact = words.filter(F.col("n") * FREQUENT_WORDS < model.total)
-    count = F.coalesce("n", F.lit(0))
-    rare = (found.filter("gram is not null").select("row", "gram").join(exact, "gram", "left").groupBy("row")
-            .agg(F.sum(F.log10((count + 0.1) / scale)).alias("rare_score"), F.count("n").alias("rare_known")))
-    scored = found.filter("gram is null").drop("gram", "text")
-    if in_segments:
-        scored = scored.drop("score").join(
-            stored_filter_scores(found.filter("gram is null").select("row", "text"), model), "row")
-    return (scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score"))
+    shared, segments = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None)), model.segments
+    slices = docs.select("doc_id", "text").mapInArrow(_pack_texts, "text_slice long, rows binary").groupBy("text_slice")
+
+    def unpacked(rows: pd.DataFrame) -> pa.Table:
+        return pa.ipc.open_stream(rows["rows"].iloc[0]).read_all()
+
+    def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return Slice(unpacked(rows)["text"].to_pandas(), shared.value).questions(segments).assign(text_slice=key[0])
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        docs_, own = unpacked(rows), shared.value
+        texts = Slice(docs_["text"].to_pandas(), own)
+        texts.learn(answers, segments)
+        counts = texts.word_counts[texts.word]
+        size = np.diff(texts.starts)
+        text = np.repeat(np.arange(len(size)), size)
+        base = np.log10((counts + 0.1) / (own.total + 0.1 * (own.distinct + 1)))
+        logs = own.log_probabilities(counts, texts.before(), texts.pair_counts[texts.pair])
+        return pd.DataFrame({
+            "doc_id": pd.Series(docs_["doc_id"].to_pylist(), dtype="Int64"), "n_tokens": size,
+            "n_known": np.bincount(text[counts > 0], minlength=len(size)), "train_tokens": own.total,
+            "base_score": np.bincount(text, base, len(size)), "score": np.bincount(text, logs, len(size))})
+
+    answers = (slices.applyInPandas(ask, "text_slice long, segment int, pair boolean, asked binary")
+               .groupBy("segment").cogroup(model.stored.groupBy("segment"))
+               .applyInPandas(_answer, "text_slice long, segment int, pair boolean, found binary"))
+    return slices.cogroup(answers.groupBy("text_slice")).applyInPandas(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores of all ``documents``, learned from nine tenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
-    model, words = train(docs.filter(~held_out))
-    return score_texts(docs, model, words).select(
+    return score_texts(docs, train(docs.filter(~held_out))).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -32,8 +33,8 @@ def _tokens(text):
 def scored(spark):
     texts = _texts()
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, gram int").repartition(3)
-    model, words = M.train(docs.filter("doc_id % 10 != 0"))
-    return texts, model, {r["doc_id"]: r for r in M.score_texts(docs, model, words).collect()}
+    model = M.train(docs.filter("doc_id % 10 != 0"))
+    return texts, model, {r["doc_id"]: r for r in M.score_texts(docs, model).collect()}
 
 
 def test_base_score_is_exact(scored):
@@ -56,24 +57,19 @@ def test_model_beats_single_words_on_held_out_text(scored):
     assert all(r["score"] <= 0 for r in rows.values())
 
 
-def test_filter_counts(scored):
-    texts, model, _ = scored
-    counts = Counter(t for i, text in enumerate(texts) if i % 10 for t in _tokens(text) if t)
-    names = list(counts)
-    found = model.count(word_hashes(names)[0])
-    off = [abs(f - counts[n]) / counts[n] for n, f in zip(names, found)]
-    assert sum(o > 0.15 for o in off) <= 0.02 * len(off)
-    unseen = model.count(word_hashes([f"unseen{i}" for i in range(2000)])[0])
-    assert (unseen > 0).mean() < 0.02
+def _pair_counts(texts):
+    words, starts = M.tokens([t for i, t in enumerate(texts) if i % 10])
+    return np.unique(M.pairs(words, starts), return_counts=True)
 
 
-def test_pairs_seen_once_are_counted(scored):
+def test_filter_counts(scored):
     texts, model, _ = scored
-    words, starts = M.tokens([t for i, t in enumerate(texts) if i % 10])
-    grams, n = np.unique(M.pairs(words, starts), return_counts=True)
-    assert (n == 1).sum() > 100
-    found = model.count(grams[n == 1])
-    assert (found >= 1).all() and (found == 1).mean() > 0.98
+    grams, n = _pair_counts(texts)
+    found = model.frequent_pairs(grams)
+    assert (abs(found - n) > 0.15 * n).mean() <= 0.02
+    assert (n == 1).sum() > 100 and (found[n == 1] == 1).mean() > 0.98 and (found >= 1).all()
+    unseen = model.frequent_pairs(word_hashes([f"unseen{i}" for i in range(2000)])[0])
+    assert (unseen > 0).mean() < 0.02
 
 
 def test_filter_has_room_for_all_entries():
@@ -81,27 +77,55 @@ def test_filter_has_room_for_all_entries():
         assert M.segments_for(entries) * M.SEGMENT_BITS >= M.BITS_PER_ENTRY * entries
 
 
-def test_filter_too_large_to_broadcast_gives_the_same_scores(spark, scored, monkeypatch):
+def test_ngrams_looked_up_in_segments_give_the_same_scores(spark, scored, monkeypatch):
     texts, _, rows = scored
-    monkeypatch.setattr(M, "LARGEST_BROADCAST_BITS", 0)
-    monkeypatch.setattr(M, "segments_for", lambda entries: 5)
+    monkeypatch.setattr(M, "FREQUENT", 50)
+    monkeypatch.setattr(M, "SLICE_BYTES", 3000)
+    monkeypatch.setattr(M, "segments_for", lambda entries: 3)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    model, words = M.train(docs.filter("doc_id % 10 != 0"))
-    assert model.filter is None
-    found = M.score_texts(docs, model, words).collect()
+    model = M.train(docs.filter("doc_id % 10 != 0"))
+    assert 0 < len(model.words) < 50 and model.least > 100
+    grams, n = _pair_counts(texts)
+    assert (model.frequent_pairs(grams[n < model.least / 2]) == 0).all()
+    assert (model.frequent_pairs(grams[n >= model.least]) > 0).all()
+    found = M.score_texts(docs, model).collect()
     assert len(found) == len(texts)
-    # the five segments hold other false entries than the single one
+    # other segments hold other false entries
     off = [abs(r["score"] - rows[r["doc_id"]]["score"]) > 1e-3 * abs(r["score"]) for r in found]
     assert sum(off) <= 0.02 * len(off)
-    assert all(math.isclose(r["base_score"], rows[r["doc_id"]]["base_score"], rel_tol=1e-9) for r in found)
+    for r in found:
+        assert r["n_known"] == rows[r["doc_id"]]["n_known"]
+        assert math.isclose(r["base_score"], rows[r["doc_id"]]["base_score"], rel_tol=1e-9)
+
+
+def test_score_of_a_text_by_hand(spark):
+    docs = spark.createDataFrame([(1, "a b a b"), (2, "b c")], "doc_id long, text string")
+    row = M.score_texts(docs.limit(0).union(spark.createDataFrame([(7, "A b x")], docs.schema)), M.train(docs)).first()
+    # 8 tokens with the ends: a 2, b 3, c 1, end 2; one word is seen once
+    new = 1 / 9
+    single = {"a": (1 - new) * 2 / 8, "b": (1 - new) * 3 / 8, "x": new / 5, "end": (1 - new) * 2 / 8}
+    after = {"a": 1 / 2, "b": 2 / 2, "x": 0, "end": 0}
+    assert math.isclose(row["score"], sum(math.log10(0.8 * single[t] + 0.2 * after[t]) for t in single), rel_tol=1e-9)
+
+
+def test_registered_scores_hold_out_a_tenth(spark, tmp_path):
+    docs = [(i, f"word{i % 7} of {i}") for i in range(60)] + [(None, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = M.document_scores(spark, str(tmp_path)).collect()
+    assert len(rows) == len(docs)
+    held_out = {i for i in range(60) if zlib.crc32(str(i).encode()) % 10 == 0}
+    assert {r["doc_id"] for r in rows if r["held_out"]} == held_out
+    assert all(r["train_tokens"] == sum(len((t or "").split()) + 1 for i, t in docs if i not in held_out) for r in rows)
+    assert all(r["n_known"] == r["n_tokens"] for r in rows if not r["held_out"])
 
 
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
-    model, words = M.train(docs.limit(0))
-    rows = M.score_texts(docs, model, words).collect()
+    model = M.train(docs.limit(0))
+    rows = M.score_texts(docs, model).collect()
     assert sorted(r["n_tokens"] for r in rows) == [1, 3]
     assert all(r["n_known"] == 0 for r in rows)
+    assert M.score_texts(docs.limit(0), model).count() == 0
 
 
 def test_words_across_pieces(monkeypatch):
