@@ -335,12 +335,20 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
     Texts are linked when their sets of five-word shingles have a similarity of
-    0.8 or more.  Of several rows with the smallest id the smallest stays.  Rows
-    without id all stay.
+    0.8 or more.  Id and text together tell documents apart, so different texts
+    with one id are judged each on its own.  Of rows with the same id and text one
+    stays, the smallest by its other columns (maps aside).  Rows without an id come
+    last in their group.
     """
-    first = near_duplicate_groups(docs, words=5, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return kept.select("row.*").unionByName(docs.filter("doc_id is null"))
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), words=5, percent=80)
+    ids = docs.select(key.alias("key"), F.col("doc_id").alias("id"))
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids.distinct(), "key")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+             .select(F.col("first.key").alias("key")))
+    rank = [F.col(f"`{name}`") for name, kind in docs.dtypes if name != "text" and "map<" not in kind and kind != "variant"]
+    return (docs.select(key.alias("key"), F.struct("*").alias("row"), F.struct(*rank).alias("rank")).join(first, "key", "left_semi")
+            .groupBy("key").agg(F.min_by("row", "rank").alias("row")).select("row.*"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,23 @@ def test_repeated_and_missing_ids(spark):
     assert N.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    ten = "one two three four five six seven eight nine ten"
+    other = "a different text that has nothing to do with the first one at all"
+    docs = spark.createDataFrame([
+        (7, ten, "b", {"k": 1}), (7, other, "a", {}), (9, ten + " eleven", "c", None), (8, f"x {other}", "c", None),
+        (7, ten, "a", {"k": 2}), (None, ten, "a", None), (None, "no id", "a", None), (3, None, "n", None), (4, "", None, None),
+        # five of seven shingles are shared: less than four fifths
+        (2, "one two three four five six seven eight nine ZERO", "d", None)],
+        "doc_id long, text string, key string, extra map<string,int>")
+    kept = N.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = {(r["doc_id"], r["text"], r["key"]) for r in kept.collect()}
+    assert found == {(7, ten, "a"), (7, other, "a"), (None, "no id", "a"), (3, None, "n"), (4, "", None),
+                     (2, "one two three four five six seven eight nine ZERO", "d")} and kept.count() == 6
+    assert N.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (95, 100), (7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long"), "t").collect()}
