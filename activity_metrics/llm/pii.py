@@ -1,8 +1,8 @@
 """Personal data in text: patterns of well-known identifiers, and more found by context.
 
 E-mail addresses, IP addresses, card and phone numbers are recognised by their
-form.  They are the seeds of a bootstrap: the words next to them become lexical
-patterns, a pattern is trusted as far as the identifiers it surrounds are known,
+form, and secrets by the name they are assigned to.  They are the seeds of a
+bootstrap: the words next to them become lexical patterns, a pattern is trusted as far as the identifiers it surrounds are known,
 and an unknown identifier is trusted as far as its patterns are.  After a few
 rounds over this graph, identifiers in trusted contexts are reported as well.
 """
@@ -29,10 +29,14 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-CONTEXT = "context"
-# A word that looks like an identifier: six digits or more, or an @.
-IDENTIFIER = (r"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D@]*+@|(?:[^\x20\x09-\x0D0-9]*+[0-9]){6})"
-              r"[^\x20\x09-\x0D]*+")
+# What is assigned to a name such as `token` or `api_key`: eight characters or more, one of them a digit.
+SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\"']?\x20?[:=]\x20?[\"']?"
+SECRET = SECRET_NAME + r"(?=[^\s\"',;0-9]*+[0-9])[^\s\"',;]{8,}+"
+# Kinds by rank: those known by form, and the two that are added to them.
+ALL_KINDS = [*KINDS, "secret", "context"]
+# What looks like an identifier: a word with an @ or six digits, or as many in groups of two or more.
+IDENTIFIER = (r"(?<![^\x20\x09-\x0D])(?:(?=(?:\x20?[0-9]){6})[0-9]{2,}+(?:\x20[0-9]{2,}+)++"
+              r"|[^\x20\x09-\x0D@]*+@|(?:[^\x20\x09-\x0D0-9]*+[0-9]){6})[^\x20\x09-\x0D]*+")
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -88,20 +92,41 @@ def known_identifiers(text: Column) -> Column:
     return F.sort_array(F.concat(*spans))
 
 
-def _in_context(text: Column) -> Column:
-    """Words that look like identifiers, without punctuation around them, and
-    the words to their left and right."""
+def labelled_secrets(text: Column) -> Column:
+    """The spans of values that are assigned to the name of a secret."""
+    def value(m: Column) -> Column:
+        name = F.length(F.regexp_extract(m["value"], f"^{SECRET_NAME}", 0))
+        return F.struct((m["start"] + name).alias("start"), F.lit(ALL_KINDS.index("secret")).alias("rank"), m["end"].alias("end"))
+
+    return F.transform(located(text, SECRET), value)
+
+
+def _candidates(text: Column) -> Column:
+    """The spans of words and groups of digits that look like identifiers, without punctuation around them."""
+    def stripped(m: Column) -> Column:
+        start = m["start"] + F.length(F.regexp_extract(m["value"], r"^[\"'(\[<{]*+", 0))
+        value = F.regexp_extract(m["value"], r"^[\"'(\[<{]*+(.*?)[\"')\]>}.,;:!?]*$", 1)
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"))
+
+    return F.filter(F.transform(located(text, IDENTIFIER), stripped), lambda m: m["start"] < m["end"])
+
+
+def _in_context(text: Column, spans: Column, known: bool) -> Column:
+    """The ``value`` of each span and the words to its left and right.
+
+    Of a neighbouring word, the 40 characters nearest to the span count.
+    """
     word = lambda part, form: F.lower(F.regexp_extract(part, form, 1))
 
     def item(m: Column) -> Column:
-        lead = F.length(F.regexp_extract(m["value"], r"^[\"'(\[<{]*+", 0))
-        value = F.regexp_extract(m["value"], r"^[\"'(\[<{]*+(.*?)[\"')\]>}.,;:!?]*$", 1)
         left = F.substring(text, F.greatest(m["start"] - 39, F.lit(1)), F.least(m["start"], F.lit(40)))
         right = F.substring(text, m["end"] + 1, F.lit(40))
-        return F.struct((m["start"] + lead).alias("start"), (m["start"] + lead + F.length(value)).alias("end"),
-                        value.alias("value"), word(left, r"(\S+)\s*$").alias("left"), word(right, r"^\s*(\S+)").alias("right"))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"),
+                        F.substring(text, m["start"] + 1, m["end"] - m["start"]).alias("value"),
+                        word(left, r"([^\s\"'(\[<{]+)[\s\"'(\[<{]*$").alias("left"), word(right, r"^[\"')\]>}.,;:!?]*\s*(\S+)").alias("right"),
+                        F.lit(known).alias("known"))
 
-    return F.transform(located(text, IDENTIFIER), item)
+    return F.transform(spans, item)
 
 
 def trusted_by_context(items: DataFrame, *, rounds: int = 3, least_support: int = 5,
@@ -135,37 +160,38 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
                        keep_rows: bool = False) -> DataFrame:
     """``doc_id, known, found``: spans of each row's whole text.
 
-    ``known`` has the identifiers recognised by form, ``found`` those and the
-    ones trusted by context.  A span has ``start`` and ``end`` in code points
-    (end exclusive) and ``rank``, the place of its kind in ``KINDS`` or one more
-    for context.  Null and empty texts have none.  Every input row gives one
+    ``known`` has the identifiers recognised by form, ``found`` those, secrets
+    assigned to a telling name and what is trusted by context.  A span has
+    ``start`` and ``end`` in code points (end exclusive) and ``rank``, the place
+    of its kind in ``ALL_KINDS``.  Null and empty texts have none.  Every input row gives one
     row; ``keep_rows`` adds it as ``row``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     row = [F.struct("*").alias("row")] if keep_rows else []
-    read = docs.select(*row, F.col(id_col).alias("doc_id"), known_identifiers(text).alias("known"),
-                       _in_context(text).alias("items"))
-    read = written(read.withColumn("place", F.monotonically_increasing_id()), "pii-spans")
-    overlaps = F.exists("known", lambda s: (s["start"] < F.col("i.end")) & (s["end"] > F.col("i.start")))
-    items = (read.select("place", "known", F.explode("items").alias("i"))
-             .select("place", "i.*", overlaps.alias("is_known")).withColumnRenamed("is_known", "known")
-             .filter("length(value) > 0"))
-    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end")
+    read = docs.select(*row, F.col(id_col).alias("doc_id"), text.alias("text"), known_identifiers(text).alias("known"),
+                       labelled_secrets(text).alias("secrets"), _candidates(text).alias("candidates"))
+    seeds = F.concat("known", "secrets")
+    unknown = F.filter("candidates", lambda c: ~F.exists(seeds, lambda s: (s["start"] < c["end"]) & (s["end"] > c["start"])))
+    items = F.concat(_in_context(F.col("text"), seeds, True), _in_context(F.col("text"), unknown, False))
+    read = written(read.select(*(["row"] if keep_rows else []), "doc_id", "known", "secrets", items.alias("items"),
+                               F.monotonically_increasing_id().alias("place")), "pii-spans")
+    items = read.select("place", F.explode("items").alias("i")).select("place", "i.*")
+    span = F.struct("start", F.lit(ALL_KINDS.index("context")).alias("rank"), "end")
     more = trusted_by_context(items).groupBy("place").agg(F.collect_list(span).alias("more"))
-    found = F.when(F.col("more").isNull(), F.col("known")).otherwise(F.sort_array(F.concat("known", "more")))
+    found = F.sort_array(F.when(F.col("more").isNull(), seeds).otherwise(F.concat(seeds, "more")))
     return read.join(more, "place", "left").select(*(["row"] if keep_rows else []), "doc_id", "known", found.alias("found"))
 
 
 def as_text(spans: str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    names = F.array(*map(F.lit, [*KINDS, CONTEXT]))
+    names = F.array(*map(F.lit, ALL_KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.element_at(names, s["rank"] + 1), s["start"], s["end"])), ",")
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets."""
-    names = F.array(*(F.lit(f"[{k.upper()}]") for k in [*KINDS, CONTEXT]))
+    names = F.array(*(F.lit(f"[{k.upper()}]") for k in ALL_KINDS))
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
@@ -190,4 +216,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     counts = [F.size(F.filter("known", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
               for rank, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(as_text("known"), 256).alias("base_sha256"), as_text("found").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(as_text("known"), 256).alias("base_sha256"), as_text("found").alias("spans"),
+                        F.size("found").cast("long").alias("n_spans"))

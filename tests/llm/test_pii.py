@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from activity_metrics.llm import pii
@@ -79,6 +80,39 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert rows[62]["masked"] is None
 
 
+@pytest.mark.parametrize("size", [40, 4000])
+def test_recall_and_precision_at_any_size(spark, size):
+    """Labelled secrets, account numbers in groups and harmless numbers, all made up."""
+    rnd = random.Random(size)
+    digits = lambda n: "".join(rnd.choice("0123456789") for _ in range(n))
+    texts, expected = [], {}
+    for i in range(size):
+        kind = 2 if i % 40 == 2 else (0, 1, 1, 3)[i % 4]  # few numbers of an unknown form among known ones
+        if kind == 0:
+            name, value = rnd.choice(["token", "API_KEY", "password", "client-secret"]), f"x{digits(3)}f{digits(9)}"
+            text = f'été {name} = "{value}" and on'
+        elif kind == 1:
+            value = f"+1 (555) {digits(3)}-{digits(4)}"
+            text = f"my callback {value} today"
+        elif kind == 2:
+            value = f"{digits(3)} {digits(3)} {digits(2)} {digits(2)}"
+            text = f"my callback {value}, thanks"
+        else:
+            value, text = None, f"part {digits(8)} costs {digits(3)} {digits(4)} crowns; a token: nothing, password = ask"
+        texts.append(text)
+        if value:
+            expected[i] = {(text.index(value), text.index(value) + len(value))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pii.find_personal_data(docs).collect()
+    found = {r["doc_id"]: {(s["start"], s["end"]) for s in r["found"]} for r in rows if r["found"]}
+    hits = sum(found.get(i) == spans for i, spans in expected.items())
+    assert hits == len(expected) and set(found) == set(expected)
+
+
+def test_empty_table(spark):
+    assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_table(spark, sf_small):
     rows = pii.document_personal_data(spark, sf_small).collect()
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()}
@@ -88,3 +122,5 @@ def test_table(spark, sf_small):
         assert r["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest()
         assert set(filter(None, expected.split(","))) <= set(r["spans"].split(","))
         assert r["n_email"] == expected.count("email:")
+        assert r["n_spans"] == len(list(filter(None, r["spans"].split(","))))
+        assert ('token = "' in (texts[r["doc_id"]] or "")) <= ("secret:" in r["spans"])
