@@ -1,24 +1,25 @@
-"""Exact Jaccard join of texts on word shingles, by parity sketches.
+"""Exact Jaccard join of texts on word shingles, by their rarest shared shingles.
 
-A text's set of shingles is dealt into segments by hash, and each segment keeps
-one bit per slot that flips with every shingle falling into it.  A shingle that
-only one of two texts has changes one bit in one segment, so the bits in which
-two sketches differ are at most as many as the shingles in which the sets
-differ.  Similar texts differ in few shingles; with more segments than that, one
-segment at least is equal in both.  Texts of about the same size are joined on
-equal segments, and every pair found so is checked on the full sets.
+Linked texts share most of their shingles.  So a text that shares few with any
+other text has no links, and is set apart before texts are compared.  It takes
+one count of all shingles, which are dealt by hash and travel in packed arrays.
+The counts also order the shingles: of two linked texts, the rarest shingles of
+one, as many as may be missing in the other and one more, hold one at least that
+is among the rarest of the other too.  Texts of about the same size are joined on
+these.  Passages that many texts share are common, so they bring nothing together
+unless a text consists of little else.
 
 What is wanted are the groups of linked texts, so no list of all pairs is ever
-made.  Texts with the same set count once, and texts that share segments are
+made.  Texts with the same set count once, and texts that share a rare shingle are
 gathered into clusters.  Within a cluster, longer sketches of whole sets are compared
 first.  They are a small part of the texts' size, and what they leave together is
 groups of texts that are about as alike as asked for.  Only these texts are then
 fetched and compared exactly.  A task that compares part of a cluster reports only
 links that join texts not joined yet.
 
-Segments are matched where they are computed as far as possible: of all texts
-that a task reads with the same segment, one goes on to meet those of other
-tasks.  A segment that very many texts share is thus a few rows, not a hot key.
+Shingles are matched where they are chosen as far as possible: of all texts in a
+slice with the same one, one goes on to meet those of other slices.  A shingle that
+very many texts share is thus a few rows, not a hot key.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ from activity_metrics.llm.words import scrambled, word_hashes
 from activity_metrics.sources.tables import read_table
 from activity_metrics.workspace import written
 
-SEGMENT_SLOTS = 256
 CHECK_BITS = 1024
 # Sets of one cluster whose sketches a task compares with as many others, and bytes of sketches.
 SKETCH_TILE = 16_384
@@ -48,8 +48,12 @@ SHORT_IDS = 1 << 20
 TILE = 4096
 TILE_SHINGLES = 2_000_000
 TEXTS_AT_ONCE = 512
-# Segment keys that a task holds to match them with each other.
-KEYS_AT_ONCE = 4_000_000
+# A slice of texts ends at so many shingles or texts.
+SLICE_SHINGLES = 2_000_000
+SLICE_TEXTS = 50_000
+# Parts that shingles are dealt into to be counted: so many at least, and so many shingles in each.
+PARTS = 64
+PART_SHINGLES = 8_000_000
 _FACTORS = np.random.default_rng(11).integers(1, 2 ** 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -76,7 +80,7 @@ def shingle_sets(texts: pd.Series, words: int) -> list[np.ndarray]:
 
 
 class SizeBands:
-    """Bands of set sizes, and the number of segments that each band needs."""
+    """Bands of set sizes in which linked sets meet."""
 
     def __init__(self, percent: int) -> None:
         self._percent = percent
@@ -89,8 +93,8 @@ class SizeBands:
         """Shingles in which two linked sets of so many together can differ."""
         return sizes * (100 - self._percent) // (100 + self._percent)
 
-    def of(self, size: int) -> Iterator[tuple[int, int, int]]:
-        """The bands in which a set looks for partners: number, segments, spare ones.
+    def of(self, size: int) -> Iterator[int]:
+        """The bands in which a set looks for partners.
 
         A pair meets in the band of its larger set.  A band whose sets must be
         equal to be linked is left out: equal sets are found before.
@@ -98,9 +102,8 @@ class SizeBands:
         own = int(np.searchsorted(self._lows, size, side="right")) - 1
         for band in (own, own + 1):
             if band == own or 100 * size >= self._percent * self._lows[band]:
-                differ = int(self.most_different(2 * (int(self._lows[band + 1]) - 1)))
-                if differ:
-                    yield band, differ + 1 + differ // 16, differ // 16
+                if self.most_different(2 * (int(self._lows[band + 1]) - 1)):
+                    yield band
 
 
 def band_nodes(size: int, digest: int, bands: SizeBands) -> list[int]:
@@ -109,30 +112,11 @@ def band_nodes(size: int, digest: int, bands: SizeBands) -> list[int]:
     Clusters are made band by band, so that passages which many texts share
     can't chain short texts to long ones.
     """
-    numbers = np.array([band for band, _, _ in bands.of(size)], dtype=np.uint64)
+    numbers = np.array(list(bands.of(size)), dtype=np.uint64)
     own = np.array([digest]).view(np.uint64)
     return scrambled(own + (numbers + np.uint64(1)) * _FACTORS[57]).view(np.int64).tolist()
 
 
-def segment_keys(shingles: np.ndarray, bands: SizeBands) -> list[np.ndarray]:
-    """For each band, a key per segment of the set's sketch; linked sets share one.
-
-    Segments without a set bit are alike in unrelated texts.  With ``spare``
-    segments more than needed they can be left out, unless there are more.
-    """
-    keys = []
-    for band, segments, spare in bands.of(len(shingles)):
-        segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        slot = segment * np.uint64(SEGMENT_SLOTS) + (shingles & np.uint64(SEGMENT_SLOTS - 1))
-        bits = np.bincount(slot.astype(np.int64), minlength=segments * SEGMENT_SLOTS) & 1
-        parts = np.packbits(bits.astype(np.uint8)).view(np.uint64).reshape(segments, -1)
-        key = scrambled(parts * _FACTORS[:parts.shape[1]]).sum(axis=1, dtype=np.uint64)
-        key = scrambled(key + np.arange(segments, dtype=np.uint64) * _FACTORS[62] + np.array([band], np.uint64) * _FACTORS[63])
-        filled = parts.any(axis=1)
-        keys.append(key[filled] if (~filled).sum() <= spare else key)
-    return keys
-
-
 def _digest(shingles: np.ndarray, factor: np.uint64) -> int:
     """A number that stands for a whole set."""
     return int(scrambled(shingles * factor).sum(dtype=np.uint64).view(np.int64))
@@ -189,32 +173,97 @@ def matched(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([keys[first], pair, pair]), np.concatenate([kept, leader[at], other[at]])
 
 
-def _meetings(words: int, percent: int):
-    """``key, node``: sets that share a key in a band may be linked."""
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands, keys, nodes, held = SizeBands(percent), [], [], 0
-
-        def rows() -> pd.DataFrame:
-            key, node = matched(np.concatenate(keys), np.concatenate(nodes))
-            return pd.DataFrame({"key": key.view(np.int64), "node": node.view(np.int64)})
-
+def _deal(words: int, parts: int):
+    def dealt(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+        """A slice of sets: a row for each part of its shingles, and one with digests and sizes."""
+        digests, sizes = np.array(list(sets)), np.array([len(s) for s in sets.values()])
+        name = int(scrambled(digests.view(np.uint64) + np.arange(len(sets), dtype=np.uint64)).sum(dtype=np.uint64) >> np.uint64(1))
+        shingles = np.concatenate(list(sets.values()))
+        part = (((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        cuts = np.cumsum(np.bincount(part, minlength=parts))[:-1]
+        values = np.split(shingles.astype(np.uint32)[order], cuts)
+        owners = np.split(np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order], cuts)
+        return pd.DataFrame({"part": [-1 - name, *range(parts)], "slice": name,
+                             "shingles": [x.tobytes() for x in (digests, *values)],
+                             "owners": [x.tobytes() for x in (sizes, *owners)], "times": None})
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets, held = {}, 0
         for batch in _slices(batches):
             for shingles in shingle_sets(batch["text"], words):
-                if not len(shingles):
-                    continue
-                names = band_nodes(len(shingles), _digest(shingles, _FACTORS[60]), bands)
-                for node, own in zip(names, segment_keys(shingles, bands)):
-                    keys.append(own)
-                    nodes.append(np.full(len(own), node).view(np.uint64))
-                    held += len(own)
-            if held >= KEYS_AT_ONCE:
-                yield rows()
-                keys, nodes, held = [], [], 0
-        if held:
-            yield rows()
-
-    return meet
+                if len(shingles):
+                    sets[_digest(shingles, _FACTORS[60])] = shingles
+                    held += len(shingles)
+                if held >= SLICE_SHINGLES or len(sets) >= SLICE_TEXTS:
+                    yield dealt(sets)
+                    sets, held = {}, 0
+        if sets:
+            yield dealt(sets)
+
+    return deal
+
+
+def _count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The shingles of a part that occur several times, with how often; rows about slices pass."""
+    if key[0] < 0:
+        return rows
+    values = [np.frombuffer(b, np.uint32) for b in rows["shingles"]]
+    every = np.concatenate(values)
+    order = np.argsort(every)
+    ordered = every[order]
+    runs = np.diff(np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])))
+    times = np.empty(len(every), np.uint16)
+    times[order] = np.repeat(np.minimum(runs, 65_535), runs)
+    found = []
+    for value, owner, n in zip(values, rows["owners"], np.split(times, np.cumsum([len(v) for v in values])[:-1])):
+        several = n > 1
+        found.append([x[several].tobytes() for x in (value, np.frombuffer(owner, np.uint16), n)])
+    return rows[["part", "slice"]].assign(**dict(zip(("shingles", "owners", "times"), map(list, zip(*found)))))
+
+
+def _choose(percent: int):
+    bands = SizeBands(percent)
+
+    def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        """The rarest shingles of a slice's sets, as far as linked sets must share one of them."""
+        about, rows = rows[rows["part"] < 0].iloc[0], rows[rows["part"] >= 0]
+        digests, sizes = np.frombuffer(about["shingles"], np.int64), np.frombuffer(about["owners"], np.int64)
+        values, owners, times = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in
+                                 (("shingles", np.uint32), ("owners", np.uint16), ("times", np.uint16)))
+        part = np.repeat(rows["part"].to_numpy(np.uint64), rows["shingles"].str.len() // 4)
+        shared, least = np.bincount(owners, minlength=len(sizes)), -(-percent * sizes // 100)
+        likely = (shared >= least)[owners]
+        values, owners, times, part = values[likely], owners[likely], times[likely], part[likely]
+        shingles = (part << np.uint64(32)) | values
+        order = np.lexsort((shingles, times, owners))
+        shingles, owners = shingles[order], owners[order]
+        # shingles that no other text has are the rarest, and come before those listed here
+        place = np.arange(len(owners)) - np.searchsorted(owners, owners) + (sizes - shared)[owners]
+        first = place <= (sizes - least)[owners]
+        shingles, owners = shingles[first], owners[first]
+        keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        own, starts = np.unique(owners, return_index=True)
+        for i, begin, end in zip(own, starts, [*starts[1:], len(owners)]):
+            for band, node in zip(bands.of(int(sizes[i])), band_nodes(int(sizes[i]), int(digests[i]), bands)):
+                keys.append(scrambled(shingles[begin:end] + np.array([band], np.uint64) * _FACTORS[63]))
+                nodes.append(np.full(end - begin, node).view(np.uint64))
+        key, node = matched(np.concatenate(keys), np.concatenate(nodes))
+        return pd.DataFrame({"key": key.view(np.int64), "node": node.view(np.int64)})
+
+    return choose
+
+
+def meetings(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
+    """``key, node``: sets that share a key in a band may be linked.
+
+    ``shingles`` is about how many the column ``text`` has in all.
+    """
+    parts = min(65_535, max(PARTS, shingles // PART_SHINGLES))
+    dealt = "part long, slice long, shingles binary, owners binary, times binary"
+    return (texts.select("text").mapInPandas(_deal(words, parts), dealt)
+            .groupBy("part").applyInPandas(_count, dealt)
+            .groupBy("slice").applyInPandas(_choose(percent), "key long, node long"))
 
 
 def _compare_sketches(percent: int):
@@ -296,12 +345,12 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         F.min("doc_id").alias("first_id"), F.min("nodes").alias("nodes"), F.min("sketch").alias("sketch")), "shingle-classes")
     member = usable.select("doc_id", *same).join(classes, same)
 
-    # sets that share a segment in a band belong to one cluster of that band
+    # sets that share a rare shingle in a band belong to one cluster of that band
     before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    meetings = (texts.filter("doc_id is not null").select("text")
-                .mapInPandas(_meetings(words, percent), "key long, node long")
-                .select(F.col("node").alias("a"), before.alias("b")).filter("a != b"))
-    clusters = written(connected_components(meetings, "clusters")
+    total = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    met = (meetings(texts.filter("doc_id is not null"), total, words, percent)
+           .select(F.col("node").alias("a"), before.alias("b")).filter("a != b"))
+    clusters = written(connected_components(met, "clusters")
                        .join(classes.select("first_id", "n_shingles", "sketch", F.explode("nodes").alias("node")), "node")
                        .select("first_id", F.col("component").alias("cluster"), "n_shingles", "sketch"), "clusters")
     tiles = F.greatest((F.count("*") - 1) / SKETCH_TILE, F.sum(F.length("sketch")) / SKETCH_TILE_BYTES)

@@ -94,3 +94,17 @@ def test_components(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (95, 100), (7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long"), "t").collect()}
     assert found == {**{i: 1 for i in range(1, 61)}, 90: 90, 95: 90, 100: 90}
+
+
+def test_common_passages_bring_no_texts_together(spark):
+    rnd = random.Random(3)
+    passages = [" ".join(f"p{i}x{j}" for j in range(12)) for i in range(5)]
+    # each text has two passages that many others have, and as much of its own
+    rows = [" ".join([*rnd.sample(passages, 2), *(f"own{i}x{j}" for j in range(24))]) for i in range(200)]
+    rows += [rows[0] + " more", passages[0], passages[0] + " more"]
+    texts = spark.createDataFrame([(t,) for t in rows], "text string").repartition(3)
+    found = N.meetings(texts, 10_000, 5, 80)
+    alike = {node for s in N.shingle_sets([rows[i] for i in (0, -3, -2, -1)], 5)
+             for node in N.band_nodes(len(s), N._digest(s, N._FACTORS[60]), N.SizeBands(80))}
+    met = {r["node"] for r in found.collect()}
+    assert met and met <= alike
