@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from activity_metrics.operators import history as H
 from activity_metrics.operators import monitoring as OM
 from activity_metrics.operators import reading as OR
 from activity_metrics.plans import approx as A
@@ -110,3 +111,28 @@ def test_request_outputs(spark, sf_small, scratch):
     for i, r in found.items():
         assert r["output"] == ("output" if requests[i]["output"] is None else requests[i]["output"])
         assert r["part_files"] >= 1 and r["rows"] == users.get(i, 0)
+
+
+@pytest.mark.parametrize("windows,return_days", [
+    ((365,), 30),
+])
+def test_nothing_is_grouped_after_dates_are_added(spark, windows, return_days):
+    day = dt.date
+    views = spark.createDataFrame(
+        [(1, "news", day(2020, 1, 5)), (1, "news", day(2020, 1, 5)), (1, "news", day(2020, 3, 1)), (None, "news", day(2019, 2, 1))],
+        "user_id long, page_type string, event_day date")
+    refs = [day(2020, month, 1) for month in (1, 2, 3, 4)]
+    rows = H.point_in_time_long(views, refs, windows, return_days=return_days)
+    # only the daily counts are an aggregate
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    age = lambda user, ref: [(ref - d).days for u, d in ((1, day(2020, 1, 5)), (1, day(2020, 1, 5)), (1, day(2020, 3, 1)),
+                                                         (None, day(2019, 2, 1))) if u == user]
+    expected = set()
+    for user in (1, None):
+        for ref in refs:
+            ages = age(user, ref)
+            before = [a for a in ages if a > 0]
+            if before:
+                back = (any(-return_days < a <= 0 for a in ages),) if return_days else ()
+                expected.add((ref, user, "news", min(before), *[sum(a < w for a in before) for w in windows], *back))
+    assert {tuple(r) for r in rows.collect()} == expected
