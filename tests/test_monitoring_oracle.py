@@ -116,6 +116,7 @@ def test_request_outputs(spark, sf_small, scratch):
 @pytest.mark.parametrize("windows,return_days", [
     ((365,), 30),
     ((30, 365), 0),
+    ((1, 7, 60), 0),
 ])
 def test_nothing_is_grouped_after_dates_are_added(spark, windows, return_days):
     day = dt.date
