@@ -83,6 +83,15 @@ def _rank_bucket(k: int):
     return rank
 
 
+def _in_buckets(hashed: DataFrame, parts: DataFrame) -> DataFrame:
+    """Hashed vectors with the number of parts of their bucket.
+
+    The list of buckets is short whatever the number of vectors, so it is what gets
+    broadcast; hashed queries are many times as large as the queries they come from.
+    """
+    return hashed.join(F.broadcast(parts), BUCKET[:-1])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id",
                        vector_col: str = "embedding", k: int = 5, tables: int = 8,
                        probes: int = 12) -> DataFrame:
@@ -102,8 +111,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, id_col: str =
                .mapInPandas(_hashed(tables, 1), HASHED))
     bucket = BUCKET[:-1]
     # one row per bucket: at most 2 * dimensions * tables for each vector length
-    parts = indexed.groupBy(bucket).agg((1 + F.count("*") / BUCKET_PART).cast("int").alias("parts"))
-    members = (indexed.join(parts, bucket)
+    parts = written(indexed.groupBy(bucket).agg((1 + F.count("*") / BUCKET_PART).cast("int").alias("parts")), "buckets")
+    members = (_in_buckets(indexed, parts)
                .select("id", "vector", *bucket, F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part")))
     usable = V.usable_vectors(queries, id_col, vector_col, nonzero=True)
 
@@ -114,13 +123,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, id_col: str =
                  .applyInPandas(_rank_bucket(k), "query_id long, id long, score double, hash_table int"))
         return written(V.merge_best(found, k, "hash_table"), "near-vectors")
 
-    best = ranked(usable.mapInPandas(_hashed(tables, probes), HASHED).join(parts, bucket), members)
+    best = ranked(_in_buckets(usable.mapInPandas(_hashed(tables, probes), HASHED), parts), members)
     complete = best.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = written(usable.join(complete, "id", "left_anti"), "short-lists")
     if short.isEmpty():
         return best
     # the buckets of one table hold every vector once
-    everywhere = short.withColumn("size", F.size("vector")).join(parts.filter("hash_table = 0"), "size")
+    everywhere = short.withColumn("size", F.size("vector")).join(F.broadcast(parts.filter("hash_table = 0")), "size")
     return best.join(complete.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(best.columns).unionByName(
         ranked(everywhere, members.filter("hash_table = 0")))
 

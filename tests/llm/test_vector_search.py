@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from activity_metrics.llm.exact_search import exact_top_k
-from activity_metrics.llm.lsh_search import nearest_neighbours
+from activity_metrics.llm.lsh_search import HASHED, _hashed, _in_buckets, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, id string, score string"
 
@@ -84,3 +84,16 @@ def test_empty_and_zero_vectors(spark):
     assert nearest_neighbours(empty, empty).count() == 0
     assert nearest_neighbours(zero, zero).count() == 0
     assert _collected(exact_top_k(zero, zero)) == {0: [(50, 0)], 50: [(0, 0)]}
+
+
+def test_hashed_queries_are_never_broadcast(spark):
+    table, _ = _table(spark, n=60)
+    queries = (table.filter("vec_id < 20").select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+               .groupBy("id").agg(F.min("vector").alias("vector")))
+    hashed = queries.mapInPandas(_hashed(8, 12), HASHED)
+    buckets = hashed.groupBy("size", "hash_table", "axis").agg(F.lit(1).alias("parts"))
+    found = _in_buckets(hashed, buckets)
+    assert found.count() == 20 * 8 * 12
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan and "SortMergeJoin" not in plan
