@@ -24,10 +24,11 @@ very many texts share is thus a few rows, not a hot key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,7 +58,7 @@ PART_SHINGLES = 8_000_000
 _FACTORS = np.random.default_rng(11).integers(1, 2 ** 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
-def shingle_sets(texts: pd.Series, words: int) -> list[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], words: int) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct runs of ``words`` words.
 
     A shorter text has its whole word sequence as the only one.
@@ -135,23 +136,29 @@ def folded(sketches: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), axis=0) for s in sketches])
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few texts at a time, so that only these are turned into Python's own strings."""
     for batch in batches:
         for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.iloc[start:start + TEXTS_AT_ONCE]
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
+PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.int64()),
+                     ("nodes", pa.list_(pa.int64())), ("check", pa.int64()), ("sketch", pa.binary())])
+DEALT = pa.schema([("part", pa.int64()), ("slice", pa.int64()), ("shingles", pa.binary()), ("owners", pa.binary()), ("times", pa.binary())])
 
 
 def _profile(words: int, percent: int):
-    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = SizeBands(percent)
         for rows in _slices(batches):
-            sets = shingle_sets(rows["text"], words)
+            sets = shingle_sets(rows["text"].to_pylist(), words)
             digests = [_digest(s, _FACTORS[60]) for s in sets]
-            yield pd.DataFrame({
+            yield pa.RecordBatch.from_pydict({
                 "doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests,
                 "nodes": [band_nodes(len(s), d, bands) if len(s) else [] for s, d in zip(sets, digests)],
                 "check": [_digest(s, _FACTORS[61]) for s in sets],
-                "sketch": [sketch(s) if len(s) else None for s in sets]})
+                "sketch": [sketch(s) if len(s) else None for s in sets]}, PROFILE)
 
     return profile
 
@@ -174,7 +181,7 @@ def matched(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _deal(words: int, parts: int):
-    def dealt(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+    def dealt(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         """A slice of sets: a row for each part of its shingles, and one with digests and sizes."""
         digests, sizes = np.array(list(sets)), np.array([len(s) for s in sets.values()])
         name = int(scrambled(digests.view(np.uint64) + np.arange(len(sets), dtype=np.uint64)).sum(dtype=np.uint64) >> np.uint64(1))
@@ -184,14 +191,14 @@ def _deal(words: int, parts: int):
         cuts = np.cumsum(np.bincount(part, minlength=parts))[:-1]
         values = np.split(shingles.astype(np.uint32)[order], cuts)
         owners = np.split(np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order], cuts)
-        return pd.DataFrame({"part": [-1 - name, *range(parts)], "slice": name,
-                             "shingles": [x.tobytes() for x in (digests, *values)],
-                             "owners": [x.tobytes() for x in (sizes, *owners)], "times": None})
+        return pa.RecordBatch.from_pydict({
+            "part": [-1 - name, *range(parts)], "slice": [name] * (parts + 1), "shingles": [x.tobytes() for x in (digests, *values)],
+            "owners": [x.tobytes() for x in (sizes, *owners)], "times": [None] * (parts + 1)}, DEALT)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = {}, 0
         for batch in _slices(batches):
-            for shingles in shingle_sets(batch["text"], words):
+            for shingles in shingle_sets(batch["text"].to_pylist(), words):
                 if len(shingles):
                     sets[_digest(shingles, _FACTORS[60])] = shingles
                     held += len(shingles)
@@ -261,7 +268,7 @@ def meetings(texts: DataFrame, shingles: int, words: int, percent: int) -> DataF
     """
     parts = min(65_535, max(PARTS, shingles // PART_SHINGLES))
     dealt = "part long, slice long, shingles binary, owners binary, times binary"
-    return (texts.select("text").mapInPandas(_deal(words, parts), dealt)
+    return (texts.select("text").mapInArrow(_deal(words, parts), dealt)
             .groupBy("part").applyInPandas(_count, dealt)
             .groupBy("slice").applyInPandas(_choose(percent), "key long, node long"))
 
@@ -335,7 +342,7 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     with the same id and words count as linked; a row without id has no group.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    profile = written(texts.mapInPandas(
+    profile = written(texts.mapInArrow(
         _profile(words, percent), "doc_id long, n_shingles long, digest long, nodes array<long>, check long, sketch binary"), "shingles")
 
     # texts with the same set: the smallest id stands for all

@@ -33,6 +33,8 @@ SHORTEST_PIECE = 5
 # Windows count as clearly toxic from these log-odds on.
 CLEARLY_TOXIC = 1.5
 REMEMBERED = 400_000
+# Whole rows are judged and handed on in small lots, so few texts are held twice.
+TEXTS_AT_ONCE = 512
 _WIDE = np.random.default_rng(0).integers(0, 2 ** 63, 256, dtype=np.uint64)
 _BREAKS = bytes(32 if chr(b) in "\t\n\v\f\r.,;:!?\"()" else b for b in range(256))
 
@@ -230,8 +232,10 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "tex
         own = shared.value
         levels = _WordLevels(own)
         for batch in batches:
-            texts = batch.column(text_col).to_pylist()
-            yield batch.filter(pa.array([own.slope * levels.of_text(t) + own.offset < 0 for t in texts], pa.bool_()))
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                texts = rows.column(text_col).to_pylist()
+                yield rows.filter(pa.array([own.slope * levels.of_text(t) + own.offset < 0 for t in texts], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

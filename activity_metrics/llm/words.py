@@ -12,7 +12,8 @@ from collections.abc import Iterable
 
 import numpy as np
 
-PIECE = 1 << 20
+# Bytes hashed at once.  Working arrays take many times as much memory.
+PIECE = 1 << 17
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _VALUES = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from activity_metrics.llm import near_duplicates as N
@@ -108,3 +109,8 @@ def test_common_passages_bring_no_texts_together(spark):
              for node in N.band_nodes(len(s), N._digest(s, N._FACTORS[60]), N.SizeBands(80))}
     met = {r["node"] for r in found.collect()}
     assert met and met <= alike
+
+
+def test_few_texts_are_turned_into_strings_at_once():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words"] * (2 * N.TEXTS_AT_ONCE + 5)})
+    assert [len(rows) for rows in N._slices(iter([batch]))] == [N.TEXTS_AT_ONCE, N.TEXTS_AT_ONCE, 5]
