@@ -238,6 +238,14 @@ def test_rerun_without_rows_empties_the_date(spark, scratch):
     assert [r.user_id for r in spark.read.parquet(f"{scratch}/t").collect()] == [1]
 
 
+def test_rows_of_a_single_date_are_written_where_they_are(spark, scratch):
+    day = dt.date(2024, 1, 1)
+    table = spark.range(0, 30, 1, 3).select(F.col("id").alias("user_id"), F.lit(day).alias("ref_date"))
+    HJ.write_by_reference_date(table, f"{scratch}/t", [day])
+    assert len(glob.glob(f"{scratch}/t/ref_date=2024-01-01/*.parquet")) == 3
+    assert sorted(r.user_id for r in spark.read.parquet(f"{scratch}/t").collect()) == list(range(30))
+
+
 def test_corrected_rerun_wins(spark, scratch):
     day = dt.date(2024, 1, 1)
     rows = lambda v: spark.createDataFrame([(i, "news", v, day) for i in range(50)],
