@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_metrics.functions.dates import parse_event_day
+from activity_metrics.operators.views import partitions_for
 
 VIEW_COLUMNS = ["user_id", "event_date", "web_pageid", "source_file", "ingest_ts"]
 
@@ -19,14 +20,19 @@ def known_pages(lookup: DataFrame) -> DataFrame:
     return lookup.select("web_pageid").where(F.col("web_pageid").isNotNull()).distinct()
 
 
-def exact_copies(views: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
-    """Distinct rows occurring at least twice, with their number of copies.
+def distinct_rows(views: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``.
 
-    Grouping treats NULLs as equal.  Map-side partial counts collapse copies
-    before the shuffle.
+    Grouping treats NULLs as equal.  Most rows occur once, so they are dealt into
+    partitions of bounded size before they are counted, not after.
     """
-    return (views.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    dealt = views.repartition(partitions_for(views), *columns)
+    return dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def exact_copies(views: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
+    """Distinct rows occurring at least twice, with their number of copies."""
+    return distinct_rows(views, columns).where(F.col("copies") >= 2)
 
 
 def redeliveries(views: DataFrame) -> DataFrame:
@@ -81,11 +87,10 @@ def quality_report(views: DataFrame, lookup: DataFrame) -> DataFrame:
     every partial count), then once globally, where the heaviest user is the
     ``max_by`` of its row count with ties to the smaller id.
     """
-    distinct_rows = views.groupBy(*VIEW_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    flagged = distinct_rows.join(
+    flagged = distinct_rows(views).join(
         known_pages(lookup).withColumn("_known", F.lit(True)),
         "web_pageid", "left")
-    c = F.col("c")
+    c = F.col("copies")
     bad_date = parse_event_day("event_date").isNull()
     unknown = F.col("web_pageid").isNotNull() & F.col("_known").isNull()
     per_user = flagged.groupBy("user_id").agg(
