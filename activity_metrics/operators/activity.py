@@ -64,31 +64,37 @@ def inter_visit_gaps(dated: DataFrame) -> DataFrame:
                       F.col("max_gap_days").cast("int"))
 
 
-def sessionize(timed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessionize(timed: DataFrame, gap_minutes: int = 30, partitions: int | None = None) -> DataFrame:
     """Visits per user: a new session starts at the first view and at every
     view more than ``gap_minutes`` after the previous one.
 
-    Input: ``user_id, event_ts`` (minute precision).  Views are first counted
-    per (user, minute), which bounds each user's window partition by the
-    number of minutes in the history; repeated and same-minute views fall into
-    one session.
+    Input: ``user_id, event_ts`` (minute precision).  Each day of a user is
+    split into visits on its own, after its views are counted per minute; then
+    visits that go on over midnight are joined.  So a heavy user's views are
+    spread over many tasks.  ``partitions`` tells into how many partitions rows
+    are dealt (default: the session's shuffle partitions).
     """
+    number = [] if partitions is None else [partitions]
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+
+    def joined(visits: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("session_start")
+        last = F.lag("session_end").over(order)
+        starts = F.when(last.isNull() | (F.col("session_start") > last + gap), 1).otherwise(0)
+        session = F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
+        return (visits.withColumn("_start", starts).withColumn("_session", session)
+                .groupBy(*keys, "_session").agg(
+                    F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                    F.sum("views").cast("long").alias("views"))
+                .drop("_session"))
+
     minutes = (timed.where(F.col("user_id").isNotNull())
-               .groupBy("user_id", "event_ts").agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy("user_id").orderBy("event_ts")
-    prev = F.lag("event_ts").over(order)
-    starts = F.when(
-        prev.isNull() | (F.col("event_ts") > prev + F.make_dt_interval(F.lit(0), F.lit(0),
-                                                                       F.lit(gap_minutes))),
-        F.lit(1)).otherwise(F.lit(0))
-    flagged = minutes.withColumn("_start", starts)
-    numbered = flagged.withColumn(
-        "_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.sum("n").cast("long").alias("views"),
-    ).drop("_session")
+               .select("user_id", F.to_date("event_ts").alias("_day"), "event_ts")
+               .repartition(*number, "user_id", "_day")
+               .groupBy("user_id", "_day", "event_ts").agg(F.count(F.lit(1)).alias("views")))
+    in_day = joined(minutes.select("user_id", "_day", F.col("event_ts").alias("session_start"),
+                                   F.col("event_ts").alias("session_end"), "views"), "user_id", "_day")
+    return joined(in_day.drop("_day").repartition(*number, "user_id"), "user_id")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[F.Column], columns: Sequence[str],

@@ -107,7 +107,7 @@ def sessionize_page_views(spark: SparkSession, data_dir: str, gap_minutes: int =
     """Visits: runs of a user's views with no gap of more than 30 minutes."""
     pv = T.page_views(spark, data_dir).select("user_id", "event_date")
     timed = V.with_event_time(pv).where(F.col("event_ts").isNotNull())
-    return A.sessionize(timed.select("user_id", "event_ts"), gap_minutes).select(
+    return A.sessionize(timed.select("user_id", "event_ts"), gap_minutes, V.partitions_for(pv)).select(
         "user_id", "session_start", "session_end", "views")
 
 

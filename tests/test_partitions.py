@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from activity_metrics.operators import activity as A
 from activity_metrics.operators import quality as Q
 from activity_metrics.operators import views as V
 
@@ -18,3 +21,18 @@ def test_copies_are_counted_in_as_many_partitions_as_the_log_needs(spark, monkey
     copies = Q.exact_copies(views, ["user_id", "source_file"])
     assert copies.rdd.getNumPartitions() == 23
     assert {tuple(r) for r in copies.collect()} == {(1, "a", 2), (None, "b", 3)}
+
+
+def test_visits_go_on_over_midnight(spark):
+    start = dt.datetime(2024, 2, 28, 23, 50)
+    minutes = [0, 0, 25, 55, 86, 86 + 1440, 86 + 3 * 1440]
+    timed = spark.createDataFrame([(u, start + dt.timedelta(minutes=m)) for u in (1, None) for m in minutes],
+                                  "user_id long, event_ts timestamp_ntz")
+    at = lambda m: start + dt.timedelta(minutes=m)
+    visits = A.sessionize(timed, 30, partitions=23)
+    assert visits.rdd.getNumPartitions() == 23
+    assert sorted(tuple(r) for r in visits.collect()) == [
+        (1, at(0), at(55), 4), *[(1, at(m), at(m), 1) for m in minutes[4:]]]
+    # a pause may be longer than a day
+    assert sorted(tuple(r) for r in A.sessionize(timed, 1440).collect()) == [
+        (1, at(0), at(86 + 1440), 6), (1, at(minutes[-1]), at(minutes[-1]), 1)]
