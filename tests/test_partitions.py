@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from activity_metrics.operators import activity as A
+from activity_metrics.operators import metrics as M
 from activity_metrics.operators import quality as Q
 from activity_metrics.operators import views as V
 
@@ -36,3 +37,14 @@ def test_visits_go_on_over_midnight(spark):
     # a pause may be longer than a day
     assert sorted(tuple(r) for r in A.sessionize(timed, 1440).collect()) == [
         (1, at(0), at(86 + 1440), 6), (1, at(minutes[-1]), at(minutes[-1]), 1)]
+
+
+def test_features_are_the_same_when_views_are_counted_per_day_first(spark):
+    ref, day = dt.date(2024, 3, 1), dt.timedelta(days=1)
+    rows = [(u, ref - n * day, t) for u in (1, 2, None) for t, days in (("news", (1, 1, 6, 7, 40)), ("movies", (0, 3, 3))) for n in days]
+    typed = spark.createDataFrame([*rows, (3, None, "news"), (4, ref, "news")], "user_id long, event_day date, page_type string")
+    plain = M.rf_metrics(typed, ["news", "movies"], ref, [7, 30])
+    dealt = M.rf_metrics(typed, ["news", "movies"], ref, [7, 30], partitions=23)
+    assert dealt.rdd.getNumPartitions() == 23
+    assert dealt.schema == plain.schema
+    assert {tuple(r) for r in dealt.collect()} == {tuple(r) for r in plain.collect()} == {(u, 1, 3, 4, 3, 2, 2) for u in (1, 2, None)}
