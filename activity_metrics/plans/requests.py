@@ -145,7 +145,8 @@ def request_features(spark: SparkSession, data_dir: str, request: dict,
                              num_partitions=request["n_partitions"])
     typed = V.typed_views(shared_views_before(spark, views_path, ref),
                           T.page_lookup(spark, data_dir), types)
-    table = M.rf_metrics(typed, types, ref, windows, metrics)
+    table = M.rf_metrics(typed, types, ref, windows, metrics,
+                         partitions=V.partitions_beyond_session(T.page_views(spark, data_dir)))
     return V.repartition_by_user(table, request["n_partitions"])
 
 
