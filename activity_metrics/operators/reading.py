@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from activity_metrics.operators.views import partitions_for
+
+# Read pages whose candidates one task ranks.
+READS_PER_PARTITION = 100_000
 # Pages of one user that are paired with all the user's pages in one piece of work.
 PAGES_PER_BLOCK = 256
 
@@ -58,11 +62,15 @@ def recommended_pages(reads: DataFrame, related: DataFrame, per_user: int = 10)
     """Unread pages that relate to most of a user's read pages, best first.
 
     Read pages enter the same aggregate as the candidates, which removes them
-    without another join.
+    without another join.  Users are dealt out before their pages bring in ten
+    times as many candidates, so that only read pages are moved.
     """
-    found = reads.join(related, "web_pageid").select("user_id", F.col("related_pageid").alias("page"), "score")
-    read = reads.select("user_id", F.col("web_pageid").alias("page"), F.lit(None).cast("double").alias("score"))
-    candidates = (found.unionByName(read).groupBy("user_id", "page")
+    tip = lambda page, score: F.struct(F.col(page).alias("page"), score.alias("score"))
+    tips = related.groupBy("web_pageid").agg(F.collect_list(tip("related_pageid", F.col("score"))).alias("tips"))
+    itself = F.array(tip("web_pageid", F.lit(None).cast("double")))
+    candidates = (reads.repartition(partitions_for(reads, READS_PER_PARTITION), "user_id").join(tips, "web_pageid", "left")
+                  .select("user_id", F.explode(F.when(F.col("tips").isNull(), itself).otherwise(F.concat(itself, "tips"))).alias("tip"))
+                  .select("user_id", "tip.page", "tip.score").groupBy("user_id", "page")
                   .agg(F.count("score").alias("matches"), F.max("score").alias("best_score"), F.count_if(F.col("score").isNull()).alias("read"))
                   .where("read = 0"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("matches"), F.desc("best_score"), "page"))

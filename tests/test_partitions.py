@@ -7,6 +7,7 @@ import datetime as dt
 from activity_metrics.operators import activity as A
 from activity_metrics.operators import metrics as M
 from activity_metrics.operators import quality as Q
+from activity_metrics.operators import reading as R
 from activity_metrics.operators import views as V
 
 
@@ -48,3 +49,13 @@ def test_features_are_the_same_when_views_are_counted_per_day_first(spark):
     assert dealt.rdd.getNumPartitions() == 23
     assert dealt.schema == plain.schema
     assert {tuple(r) for r in dealt.collect()} == {tuple(r) for r in plain.collect()} == {(u, 1, 3, 4, 3, 2, 2) for u in (1, 2, None)}
+
+
+def test_tips_are_ranked_where_users_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(R, "partitions_for", lambda reads, per_partition: 23)
+    reads = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (3, 99)], "user_id long, web_pageid long")
+    related = spark.createDataFrame([(10, 11, 0.5), (10, 12, 0.25), (11, 12, 0.5), (11, 13, 0.75), (12, 10, 0.25)],
+                                    "web_pageid long, related_pageid long, score double")
+    tips = R.recommended_pages(reads, related)
+    assert tips.rdd.getNumPartitions() == 23
+    assert {tuple(r) for r in tips.collect()} == {(1, 1, 12, 2, 0.5), (1, 2, 13, 1, 0.75), (2, 1, 10, 1, 0.25)}
