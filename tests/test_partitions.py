@@ -54,8 +54,9 @@ def test_features_are_the_same_when_views_are_counted_per_day_first(spark):
 def test_tips_are_ranked_where_users_are_dealt(spark, monkeypatch):
     monkeypatch.setattr(R, "partitions_for", lambda reads, per_partition: 23)
     reads = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (3, 99)], "user_id long, web_pageid long")
-    related = spark.createDataFrame([(10, 11, 0.5), (10, 12, 0.25), (11, 12, 0.5), (11, 13, 0.75), (12, 10, 0.25)],
-                                    "web_pageid long, related_pageid long, score double")
+    # of a size that Spark knows when it plans the join, as that of a stored table
+    related = spark.sql("SELECT * FROM VALUES (10L, 11L, 0.5D), (10L, 12L, 0.25D), (11L, 12L, 0.5D), (11L, 13L, 0.75D), "
+                        "(12L, 10L, 0.25D) AS t(web_pageid, related_pageid, score)")
     tips = R.recommended_pages(reads, related)
     assert tips.rdd.getNumPartitions() == 23
     assert {tuple(r) for r in tips.collect()} == {(1, 1, 12, 2, 0.5), (1, 2, 13, 1, 0.75), (2, 1, 10, 1, 0.25)}
