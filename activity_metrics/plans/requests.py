@@ -2,16 +2,17 @@
 
 Requests are validated in Spark; the valid ones form a short list of job
 specifications (one small row each) that the batch runner walks.  The log is
-parsed once per batch into a month-partitioned table of valid views, which
-every request then reads with its cutoff pruning months and pushed into the
-Parquet reader.  Every request is its own distributed Spark job: its wide
-feature table is written
-to the request's output path as CSV parts, and its long form
-``(request_id, user_id, metric, value)`` to a results table partitioned by
-request.  A completion record is appended only after both writes, so a
+parsed, typed and counted per user and day once per batch, into a table
+partitioned by month, which every request then reads with its cutoff pruning
+months and pushed into the Parquet reader.  Every request is its own distributed
+Spark job: its features are stored in a results table partitioned by request,
+one row per user, and from there written to the request's output path as CSV
+parts.  A completion record is appended only after both writes, so a
 stopped batch can be restarted: completed requests are skipped and partial
 ones are redone, their partitions replaced rather than appended to.  The record
-also says what the request wrote, since a later one may replace the output.
+also says what the request wrote, since a later one may replace the output, and
+names the metrics, from which the long form ``(request_id, user_id, metric,
+value)`` is made when results are read.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from activity_metrics.functions.dates import as_date
 from activity_metrics.operators import metrics as M
@@ -37,6 +37,9 @@ from activity_metrics.workspace import committed, new_output_dir, path_exists
 
 DEFAULT_OUTPUT = "output"
 LONG_COLUMNS = ["request_id", "user_id", "metric", "value"]
+# Months whose views share a slice of users while they are counted.
+MONTHS_PER_SLICE = 50
+STORED_FEATURES = "user_id long, values array<long>"
 
 
 def rf_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,37 +105,42 @@ def request_output_path(root: str, request: dict) -> str:
     return f"{root}/outputs/{norm}"
 
 
-def _wide_schema(request: dict) -> StructType:
-    names = M.metric_columns(request["page_types"], request["metrics"],
-                             request["windows"] or [])
-    return StructType([StructField("user_id", LongType())]
-                      + [StructField(n, LongType()) for n in names])
+def _metric_names(request: dict) -> list[str]:
+    return M.metric_columns(request["page_types"], request["metrics"], request["windows"] or [])
 
 
 def build_shared_views(spark: SparkSession, data_dir: str, path: str) -> str:
-    """Parse the log once for a whole batch: valid views as ``user_id,
-    web_pageid, event_day``, partitioned by event month.
+    """Parse the log once for a whole batch: its views per ``user_id, page_type,
+    event_day``, partitioned by event month.
 
-    Each request then reads only the months before its reference date and
-    only three narrow columns, instead of scanning and parsing the raw log
-    again.  An existing, committed table is reused, so a restarted batch does
-    not parse twice.
+    Each request then reads only the months before its reference date and one
+    narrow row for all of a user's views of a type on a day, instead of scanning
+    and parsing the raw log again.  An existing, committed table is reused, so a
+    restarted batch does not parse twice.
     """
     if committed(spark, path):
         return path
-    dated = V.dated_views(T.page_views(spark, data_dir))
-    (dated.withColumn("event_month", F.trunc("event_day", "month"))
-     .hint("rebalance", "event_month")
-     .write.mode("overwrite").partitionBy("event_month").parquet(path))
+    log = T.page_views(spark, data_dir)
+    # Invalid days stay, in a partition without a month that no request reads:
+    # a filter would parse every time text twice.
+    typed = V.counted_views(log, T.page_lookup(spark, data_dir), drop_invalid=False)
+    parts = V.partitions_for(log)
+    # A month is dealt out by user, so that its rows fit any number of tasks.
+    keys = ["event_month", "slice"]
+    (typed.withColumns({"event_month": F.trunc("event_day", "month"),
+                        "slice": F.pmod(F.hash("user_id"), F.lit(-(-parts // MONTHS_PER_SLICE)))})
+     .repartition(parts, *keys)
+     .groupBy(*keys, "user_id", "page_type", "event_day").agg(F.count(F.lit(1)).alias("views"))
+     .drop("slice").write.mode("overwrite").partitionBy("event_month").parquet(path))
     return path
 
 
 def shared_views_before(spark: SparkSession, path: str, reference_date: dt.date) -> DataFrame:
-    """Views before the date from the shared table; month folders after the
+    """Counted views before the date from the shared table; month folders after the
     date's month are pruned and the day filter reaches the Parquet reader."""
     ref = as_date(reference_date)
     views = spark.read.parquet(path).where(F.col("event_month") <= F.lit(ref.replace(day=1)))
-    return V.filter_before_date(views, ref).select("user_id", "web_pageid", "event_day")
+    return V.filter_before_date(views, ref).select("user_id", "page_type", "event_day", "views")
 
 
 def request_features(spark: SparkSession, data_dir: str, request: dict,
@@ -141,40 +149,35 @@ def request_features(spark: SparkSession, data_dir: str, request: dict,
     types, ref = request["page_types"], request["ref_date"]
     windows, metrics = request["windows"] or [], request["metrics"]
     if views_path is None:
-        return feature_table(spark, data_dir, types, ref, windows, metrics,
-                             num_partitions=request["n_partitions"])
-    typed = V.typed_views(shared_views_before(spark, views_path, ref),
-                          T.page_lookup(spark, data_dir), types)
-    table = M.rf_metrics(typed, types, ref, windows, metrics,
-                         partitions=V.partitions_beyond_session(T.page_views(spark, data_dir)))
-    return V.repartition_by_user(table, request["n_partitions"])
+        return feature_table(spark, data_dir, types, ref, windows, metrics)
+    return M.rf_metrics(shared_views_before(spark, views_path, ref), types, ref, windows, metrics, weight_col="views",
+                        partitions=V.partitions_beyond_session(T.page_views(spark, data_dir)))
 
 
 def run_request(spark: SparkSession, data_dir: str, request: dict, root: str,
                 views_path: str | None = None) -> dict:
-    """Compute one request, write its wide CSV table and its long-form partition.
+    """Compute one request, store its features and write its wide CSV table.
 
-    Returns how many part files and rows the table has, the rows as counted
-    while they were written.
+    The CSV table is made from the stored features, in the requested number of
+    partitions.  Returns how many part files and rows it has, the rows as counted
+    while they were stored.
     """
     counted = Observation()
     wide = request_features(spark, data_dir, request, views_path).observe(counted, F.count(F.lit(1)).alias("rows"))
+    stored = f"{root}/_features/request_id={request['request_id']}"
+    M.pack_metrics(wide).write.mode("overwrite").parquet(stored)
     out = request_output_path(root, request)
-    write_csv_parts(wide, out)
-    written = spark.read.schema(_wide_schema(request)).option("header", True).csv(out)
-    long = M.wide_to_long(written).withColumn("request_id", F.lit(request["request_id"]))
-    (long.select("user_id", "metric", "value", "request_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_id").parquet(f"{root}/_long"))
-    return {"part_files": len(written.inputFiles()), "rows": counted.get["rows"]}
+    table = M.unpack_metrics(spark.read.schema(STORED_FEATURES).parquet(stored), _metric_names(request))
+    write_csv_parts(V.repartition_by_user(table, request["n_partitions"]), out)
+    return {"part_files": len(spark.read.schema(table.schema).csv(out).inputFiles()), "rows": counted.get["rows"]}
 
 
 def _mark_done(spark: SparkSession, root: str, request: dict, outcome: dict) -> None:
-    marker = spark.createDataFrame(
-        [(request["request_id"], requested_output(request), outcome["part_files"], outcome["rows"])],
-        "request_id long, output string, part_files long, rows long")
-    marker.withColumn("completed_at", F.current_timestamp()).write.mode("append") \
-        .parquet(f"{root}/_done")
+    marker = spark.range(1, numPartitions=1).select(
+        F.lit(request["request_id"]).cast("long").alias("request_id"), F.lit(requested_output(request)).alias("output"),
+        F.lit(outcome["part_files"]).cast("long").alias("part_files"), F.lit(outcome["rows"]).cast("long").alias("rows"),
+        F.array(*map(F.lit, _metric_names(request))).alias("metrics"), F.current_timestamp().alias("completed_at"))
+    marker.write.mode("append").parquet(f"{root}/_done")
 
 
 def run_requests(spark: SparkSession, data_dir: str, root: str,
@@ -200,9 +203,9 @@ def read_results(spark: SparkSession, root: str) -> DataFrame:
     """The long-form results of all completed requests under ``root``."""
     if not path_exists(spark, f"{root}/_done"):
         return spark.createDataFrame([], "request_id long, user_id long, metric string, value long")
-    done = spark.read.parquet(f"{root}/_done").select("request_id").distinct()
-    long = spark.read.parquet(f"{root}/_long")
-    return long.join(done, "request_id", "left_semi").select(*LONG_COLUMNS)
+    done = spark.read.parquet(f"{root}/_done").select("request_id", "metrics").distinct()
+    stored = spark.read.schema(f"{STORED_FEATURES}, request_id long").parquet(f"{root}/_features")
+    return M.wide_to_long(stored.join(done, "request_id"), "metrics", keep=["request_id"]).select(*LONG_COLUMNS)
 
 
 def rf_all_requests(spark: SparkSession, data_dir: str, output_root: str | None = None

@@ -253,3 +253,15 @@ def test_corrected_rerun_wins(spark, scratch):
     for value in (9, 3, 5):
         HJ.merge_into_store(spark, f"{scratch}/s", rows(value))
     assert {r.dur for r in HJ.read_store(spark, f"{scratch}/s").collect()} == {5}
+
+
+def test_batch_shares_one_row_for_all_views_of_a_day(spark, scratch):
+    text, day = "05/03/2024 10:00", dt.date(2024, 3, 5)
+    rows = [(1, text, 10)] * 5 + [(1, text, 11), (None, text, 10), (None, text, 10), (2, "not a date", 10), (3, text, 99)]
+    spark.createDataFrame(rows, "user_id long, event_date string, web_pageid long").write.parquet(f"{scratch}/page_views.parquet")
+    spark.createDataFrame([(10, "news"), (10, "sport"), (11, "news")], "web_pageid long, webpage_type string") \
+        .write.parquet(f"{scratch}/page_lookup.parquet")
+    path = RJ.build_shared_views(spark, scratch, f"{scratch}/views")
+    shared = RJ.shared_views_before(spark, path, dt.date(2024, 4, 1))
+    assert sorted(map(tuple, shared.collect()), key=str) == sorted(
+        [(1, "news", day, 6), (1, "sport", day, 5), (None, "news", day, 2), (None, "sport", day, 2)], key=str)
